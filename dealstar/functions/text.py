@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (tabs, no-break spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000..U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # An id typed as text: ASCII digits, optionally followed by '.' and only zeros.
 _ID_PATTERN = r"^([0-9]+)(\.0*)?$"
 
@@ -17,7 +24,7 @@ def trim_unicode(c: Column | str) -> Column:
     ``F.trim`` only removes ASCII spaces, which leaves tabs and no-break spaces.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(UNICODE_SPACES))
 
 
 def resolve_id(c: Column | str) -> Column:

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from dealstar.functions.text import trim_unicode
 
-# The three accepted shapes of a time cell, as typed in the workbooks.
-_TIME_SHAPES = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-]
+# The accepted shapes of a time cell: YYYY-MM-DD, optionally followed by a
+# space or 'T' and HH:MM:SS.
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 # A well-named workbook: deals_YYYY-MM-DD.xlsx after the last '/'.
 _WORKBOOK_NAME = r"(^|/)deals_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx$"
@@ -31,10 +28,10 @@ def parse_extract_time(c: Column | str) -> Column:
     '24:00:00' give NULL). A bare date is midnight.
     """
     text = trim_unicode(c)
-    parsed = None
-    for shape, fmt in _TIME_SHAPES:
-        attempt = F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)))
-        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
+    full = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(
+        F.translate(text, "T", " ")
+    )
+    parsed = F.when(text.rlike(_TIME_SHAPE), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss")))
     return parsed.cast("timestamp_ntz")
 
 
@@ -49,7 +46,7 @@ def batch_date_of(source_file: Column | str) -> Column:
     """Ingestion date named by a well-formed workbook path, else NULL."""
     col = F.col(source_file) if isinstance(source_file, str) else source_file
     text = F.regexp_extract(col, _WORKBOOK_NAME, 2)
-    return F.when(col.rlike(_WORKBOOK_NAME), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def calendar_key(d: Column) -> Column:

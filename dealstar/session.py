@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,29 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``dealstar`` importable by the Python workers of a local session.
+
+    Plans that run Python per group import this package on the executors. On
+    a cluster it is shipped with the job (``--py-files``); a local session
+    gets a zip of the package through ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="dealstar-pyfiles-")
+    archive = os.path.join(folder, "dealstar.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
