@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-TABLES = ("deal_rows", "extract_files", "run_requests")
+TABLES = (
+    "deal_rows", "extract_files", "run_requests", "orders", "lineitem", "part",
+    "supplier", "customer", "nation", "region",
+)
 
 
 def duck(tables_dir: str, sql: str):
