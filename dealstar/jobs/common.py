@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dealstar.plans.warehouse import Warehouse, build_warehouse
+from dealstar.session import spread_input
+from dealstar.sources.staging import materialize
 from dealstar.sources import (
     read_deal_rows,
     read_extract_files,
@@ -22,6 +24,7 @@ from dealstar.sources import (
 )
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_STAGING: dict[tuple[str, str], DataFrame] = {}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,8 +44,22 @@ def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows of every well-named workbook in the folder."""
-    return stage_rows(deal_rows(spark, tables_dir))
+    """Staging rows of every well-named workbook in the folder.
+
+    Staged once per application into a Parquet table clustered by date in the
+    checkpoint folder, as the daily ingest does, so the loads and reports read
+    typed, pruned columns instead of re-parsing every workbook cell.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    staged = _STAGING.get(key)
+    if staged is None:
+        staged = materialize(
+            stage_rows(spread_input(deal_rows(spark, tables_dir))),
+            "staging",
+            ["ingestion_date", "source_file"],
+        )
+        _STAGING[key] = staged
+    return staged
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
