@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealstar import schemas
 from dealstar.jobs import common
 from dealstar.plans.audits import batch_counts, table_row_counts
+from dealstar.plans.pipeline import request_outcomes
 
 
 def ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +60,13 @@ def warehouse_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ingestion date: staged rows, workbooks and the load's log line."""
     return batch_counts(common.staging(spark, tables_dir))
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of each run request, in request order: bad date, missing file,
+    loaded or reloaded, with the workbook's staged rows."""
+    return request_outcomes(
+        common.run_requests(spark, tables_dir),
+        common.extract_files(spark, tables_dir),
+        common.deal_rows(spark, tables_dir),
+    )
