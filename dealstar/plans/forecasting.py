@@ -9,7 +9,6 @@ all fail appends nothing, so the previous forecast stays in the view.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.operators.forecast.models import first_success, forecast_all
+from dealstar.session import table_exists
 
 FORECAST_KEY = -2
 
@@ -71,12 +71,10 @@ def publish_forecast(forecast: DataFrame, forecast_path: str) -> int:
 
 
 def read_forecasts(spark: SparkSession, forecast_path: str) -> DataFrame | None:
-    if not os.path.exists(forecast_path) and "://" not in forecast_path:
-        return None
-    try:
-        return spark.read.schema(schemas.FORECAST_TABLE).parquet(forecast_path)
-    except Exception:  # an absent table means no forecast yet
+    """The forecast table, or None before the first forecast is written."""
+    if not table_exists(spark, forecast_path):
         return None
+    return spark.read.schema(schemas.FORECAST_TABLE).parquet(forecast_path)
 
 
 def latest_forecast(forecasts: DataFrame | None) -> DataFrame | None:

@@ -27,6 +27,7 @@ from dealstar import schemas
 from dealstar.operators import warehouse as W
 from dealstar.operators.series import daily_series, won_history
 from dealstar.plans.forecasting import next_day_forecast, publish_forecast
+from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
 from dealstar.sources.staging import read_batch, read_staging, write_staging
 
@@ -55,14 +56,8 @@ class WarehousePaths:
         raise AttributeError(name)
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-        os.path.isdir(path) and any(not f.startswith(("_", ".")) for f in os.listdir(path))
-    )
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(path) else None
+    return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
 def _append(df: DataFrame, path: str) -> int:
@@ -97,7 +92,7 @@ def stage_workbook(spark: SparkSession, rows: DataFrame, paths: WarehousePaths)
         return 0
     files = [r.source_file for r in staged.select("source_file").distinct().collect()]
     dates = [r.ingestion_date for r in staged.select("ingestion_date").distinct().collect()]
-    if _exists(paths.staging):
+    if table_exists(spark, paths.staging):
         kept = read_staging(spark, paths.staging).where(
             F.col("ingestion_date").isin(dates) & ~F.col("source_file").isin(files)
         )
@@ -157,7 +152,7 @@ def load_batch(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePat
 
 def refresh_forecast(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePaths) -> int:
     """Forecast tomorrow from all loaded facts; appends nothing if every model fails."""
-    if not _exists(paths.fact_deals):
+    if not table_exists(spark, paths.fact_deals):
         return 0
     facts = spark.read.parquet(paths.fact_deals)
     series = daily_series(won_history(facts))
@@ -169,7 +164,7 @@ def run_day(
 ) -> dict[str, int]:
     """Stage a workbook, load its date and refresh the forecast."""
     staged = stage_workbook(spark, workbook_rows, paths)
-    added = load_batch(spark, ingestion_date, paths) if _exists(paths.staging) else {}
+    added = load_batch(spark, ingestion_date, paths) if table_exists(spark, paths.staging) else {}
     added["staging"] = staged
     added["forecasts"] = refresh_forecast(spark, ingestion_date, paths)
     return added

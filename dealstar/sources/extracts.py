@@ -43,13 +43,14 @@ def _typed(df: DataFrame, name: str, dtype) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def stage_rows(deal_rows: DataFrame) -> DataFrame:
+def stage_rows(deal_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows of well-named workbooks, in the staging schema.
 
     ``ingestion_date`` is the date in the name ``deals_YYYY-MM-DD.xlsx``;
     ``staging_raw_id`` the row's 1-based position in its workbook. Rows of
     badly named workbooks (``Deals_``, ``.XLSX``, unpadded dates, re-sent
-    ``(1)`` copies) are dropped here; ``rejected_rows`` lists them.
+    ``(1)`` copies) are dropped here; ``rejected_rows`` lists them. Columns in
+    ``keep`` (such as ``landed_at``) are carried after the staging columns.
     """
     batch = batch_date_of("source_file")
     types = {f.name: f.dataType for f in schemas.DEAL_ROWS.fields}
@@ -73,7 +74,7 @@ def stage_rows(deal_rows: DataFrame) -> DataFrame:
         if expr is None:
             expr = _typed(deal_rows, field.name, types[field.name])
         selected.append(expr.cast(field.dataType).alias(field.name))
-    return deal_rows.where(batch.isNotNull()).select(*selected)
+    return deal_rows.where(batch.isNotNull()).select(*selected, *keep)
 
 
 def rejected_rows(deal_rows: DataFrame) -> DataFrame:

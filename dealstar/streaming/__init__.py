@@ -1,0 +1,3 @@
+"""Structured Streaming versions of the ingest and loads, for workbooks that
+land continuously. Each stream keeps its progress in a checkpoint folder, so
+a restart neither loses nor repeats rows."""
