@@ -9,6 +9,7 @@ from dealstar.jobs import common
 from dealstar.operators.series import daily_series, won_history as won_rows
 from dealstar.plans import audits, reports
 from dealstar.plans.current_state import current_deal_state
+from dealstar.plans.parity import as_written_daily_series
 
 
 def _wh(spark: SparkSession, tables_dir: str):
@@ -198,3 +199,8 @@ def batch_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_integrity(_wh(spark, tables_dir))
+
+
+def reference_daily_series_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily series of the unfixed loads, duplicates and double counting included."""
+    return as_written_daily_series(common.staging(spark, tables_dir))

@@ -153,3 +153,13 @@ def test_calendar_edges(spark):
         "2023-12-31": ("Sunday", 53, True),
     }
     assert W.calendar_rows(spark, "2019-06-01").count() == 0
+
+
+def test_as_written_series_counts_duplicates(staging):
+    """The unfixed loads: organization 10 has two attribute tuples on day 1, so
+    deal 101 is stored twice (200); on day 2 deal 105 is both a fact and a raw
+    row of the last batch, and deal 104's late win counts only as a raw row."""
+    from dealstar.plans.parity import as_written_daily_series
+
+    series = as_written_daily_series(staging).orderBy("ds").collect()
+    assert [r.y for r in series] == [200.0, 0.0, 50.0, 0.0, 440.0]
