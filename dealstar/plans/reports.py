@@ -133,37 +133,40 @@ def product_pairs(wh: Warehouse, min_deals: int = 5) -> DataFrame:
 
     A pair can only reach the threshold if both products do, so products below
     it are dropped before pairs are formed (the Apriori rule). Pairs are then
-    formed inside each deal, whose product list is bounded by its workbook cell.
+    formed inside each deal, whose product list is bounded by its workbook cell,
+    on integer keys; names are attached after the pair counts are reduced.
     """
     bridge = wh.bridge.select("Deal_ID_FK", "Product_ID_FK")
     total = scalar(bridge.agg(F.countDistinct("Deal_ID_FK")))
     per_product = bridge.groupBy("Product_ID_FK").agg(F.count(F.lit(1)).alias("_deals"))
     frequent = per_product.where(F.col("_deals") >= min_deals)
-    names = wh.products.select(F.col("Product_SK_PK").alias("Product_ID_FK"), "Product")
-    kept = bridge.join(frequent.select("Product_ID_FK"), "Product_ID_FK").join(names, "Product_ID_FK")
-    a = kept.select("Deal_ID_FK", F.col("Product").alias("product_a"))
-    b = kept.select("Deal_ID_FK", F.col("Product").alias("product_b"))
+    kept = bridge.join(frequent.select("Product_ID_FK"), "Product_ID_FK", "left_semi")
+    a = kept.select("Deal_ID_FK", F.col("Product_ID_FK").alias("_pa"))
+    b = kept.select("Deal_ID_FK", F.col("Product_ID_FK").alias("_pb"))
     pairs = (
         a.join(b, "Deal_ID_FK")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        .where(F.col("_pa") < F.col("_pb"))
+        .groupBy("_pa", "_pb")
         .agg(F.count(F.lit(1)).alias("deals"))
         .where(F.col("deals") >= min_deals)
     )
-    counts = frequent.join(names, "Product_ID_FK").select("Product", "_deals")
-    ca = counts.select(F.col("Product").alias("product_a"), F.col("_deals").alias("deals_a"))
-    cb = counts.select(F.col("Product").alias("product_b"), F.col("_deals").alias("deals_b"))
-    out = pairs.join(ca, "product_a").join(cb, "product_b")
+    named = frequent.join(
+        wh.products.select(F.col("Product_SK_PK").alias("Product_ID_FK"), "Product"), "Product_ID_FK"
+    )
+    na = named.select(F.col("Product_ID_FK").alias("_pa"), F.col("Product").alias("_na"), F.col("_deals").alias("_da"))
+    nb = named.select(F.col("Product_ID_FK").alias("_pb"), F.col("Product").alias("_nb"), F.col("_deals").alias("_db"))
+    out = pairs.join(na, "_pa").join(nb, "_pb")
+    a_first = F.col("_na") < F.col("_nb")
     return out.select(
-        "product_a",
-        "product_b",
+        F.when(a_first, F.col("_na")).otherwise(F.col("_nb")).alias("product_a"),
+        F.when(a_first, F.col("_nb")).otherwise(F.col("_na")).alias("product_b"),
         "deals",
-        "deals_a",
-        "deals_b",
+        F.when(a_first, F.col("_da")).otherwise(F.col("_db")).alias("deals_a"),
+        F.when(a_first, F.col("_db")).otherwise(F.col("_da")).alias("deals_b"),
         (
             F.col("deals").cast("double")
             * F.lit(float(total or 0))
-            / (F.col("deals_a").cast("double") * F.col("deals_b").cast("double"))
+            / (F.col("_da").cast("double") * F.col("_db").cast("double"))
         ).alias("lift"),
     )
 
