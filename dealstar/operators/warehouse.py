@@ -25,7 +25,13 @@ from dealstar.functions import (
     sunday_week,
 )
 from dealstar.functions.times import CALENDAR_START
-from dealstar.operators.keys import dense_keys, first_version, max_key, unseen
+from dealstar.operators.keys import (
+    broadcast_if_small,
+    dense_keys,
+    first_version,
+    max_key,
+    unseen,
+)
 
 BATCH = "batch_date"
 
@@ -193,7 +199,9 @@ def _resolve_fk(
     facts: DataFrame, dim: DataFrame, id_col: str, nk: str, sk: str, out: str
 ) -> DataFrame:
     """Left-join a dimension key that was present by the fact's batch, else -1."""
-    d = dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(BATCH).alias("_db"))
+    d = broadcast_if_small(
+        dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(BATCH).alias("_db"))
+    )
     joined = facts.join(
         d,
         (facts[id_col] == d["_dnk"]) & (d["_db"] <= facts[BATCH]),
@@ -285,7 +293,7 @@ def new_bridge_rows(
         .agg(F.min("ingestion_date").alias(BATCH))
     )
     f = facts.select(F.col("Deal_ID_NK").alias("Deal_ID"), F.col("Deal_ID_SK_PK").alias("Deal_ID_FK"))
-    p = products.select("Product", F.col("Product_SK_PK").alias("Product_ID_FK"))
+    p = broadcast_if_small(products.select("Product", F.col("Product_SK_PK").alias("Product_ID_FK")))
     linked = pairs.join(f, "Deal_ID").join(p, "Product")
     fresh = unseen(linked, existing, ["Deal_ID_FK", "Product_ID_FK"])
     return fresh.select("Deal_ID_FK", "Product_ID_FK", BATCH)

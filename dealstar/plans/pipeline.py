@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 from dealstar import schemas
 from dealstar.operators import warehouse as W
 from dealstar.operators.series import daily_series, won_history
-from dealstar.plans.forecasting import next_day_forecast, publish_forecast
+from dealstar.plans.forecasting import (
+    facts_with_forecast,
+    latest_forecast,
+    next_day_forecast,
+    publish_forecast,
+    read_forecasts,
+)
 from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
 from dealstar.sources.staging import read_batch, read_staging, write_staging
@@ -240,6 +246,23 @@ def run_requests(
     return outcomes
 
 
+def published_facts(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
+    """The fact table in its published shape: every fact plus one -2 row with
+    the latest forecast (NULL prediction columns before the first forecast)."""
+    facts = _read(spark, paths.fact_deals)
+    if facts is None:
+        facts = spark.createDataFrame([], _FACT_DDL)
+    latest = latest_forecast(read_forecasts(spark, paths.forecasts))
+    return facts_with_forecast(spark, facts, latest)
+
+
+_FACT_DDL = (
+    "Deal_ID_SK_PK long, Deal_ID_NK long, Product_Amount decimal(18,2), Product_Quantity long, "
+    "Deal_Value decimal(18,2), Won_Time date, Deal_Created_Date date, Lost_Reason string, "
+    "Organization_SK long, Owner_ID_FK long, Status_ID_FK long, Date_FK long, batch_date date"
+)
+
+
 def stored_table(spark: SparkSession, paths: WarehousePaths, name: str) -> DataFrame:
     """A stored warehouse table with its published columns."""
     columns = {

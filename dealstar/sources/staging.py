@@ -18,18 +18,20 @@ from dealstar import schemas
 from dealstar.session import ensure_checkpoint_dir
 
 
-def write_staging(staging: DataFrame, path: str) -> None:
-    """Write staging rows partitioned by ``ingestion_date``, replacing the dates present.
+def write_staging(staging: DataFrame, path: str, mode: str = "replace") -> None:
+    """Write staging rows partitioned by ``ingestion_date``.
 
-    Rows are range-partitioned by (date, workbook) first, so each task writes
-    a few whole dates and a large date is split across tasks.
+    ``mode='replace'`` (the default) replaces the dates present, so staging a
+    date again doesn't duplicate it; ``mode='append'`` adds the rows as they
+    are. Rows are range-partitioned by (date, workbook) first, so each task
+    writes a few whole dates and a large date is split across tasks.
     """
     n = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         staging.select(*schemas.STAGING_COLUMNS)
         .repartitionByRange(max(n, 1), "ingestion_date", "source_file")
         .sortWithinPartitions("ingestion_date", "source_file", "staging_raw_id")
-        .write.mode("overwrite")
+        .write.mode("append" if mode == "append" else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date")
         .parquet(path)

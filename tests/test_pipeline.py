@@ -57,6 +57,11 @@ def test_daily_runs_equal_backfill_and_reload_is_a_no_op(spark, small, scratch):
     assert read_staging(spark, paths.staging).count() == staged.count()
     # A day whose facts hold no won revenue yet writes no forecast.
     assert 1 <= spark.read.parquet(paths.forecasts).count() <= len(dates)
+    published = pipeline.published_facts(spark, paths)
+    slot = published.where("Deal_ID_SK_PK = -2").collect()
+    assert len(slot) == 1 and slot[0].Prediction_Model is not None
+    assert slot[0].Predicted_Won_Time == dates[-1] + __import__("datetime").timedelta(days=1)
+    assert published.count() == wh.facts.count() + 1
 
     # Re-running the first day stages its workbook again and adds nothing else.
     first = dates[0]
