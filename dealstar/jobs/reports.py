@@ -204,3 +204,9 @@ def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reference_daily_series_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily series of the unfixed loads, duplicates and double counting included."""
     return as_written_daily_series(common.staging(spark, tables_dir))
+
+
+def missed_late_win_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per win month: revenue recorded by the facts and late-win revenue they miss."""
+    wh = _wh(spark, tables_dir)
+    return audits.missed_late_win_revenue(wh.staging, wh.facts)

@@ -388,3 +388,36 @@ def name_variants(products: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("Product")).alias("names"),
     )
     return grouped.where(F.col("variants") >= 2)
+
+
+def missed_late_win_revenue(staging: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month of win: revenue the facts record and the late wins they miss.
+
+    Insert-only facts keep a deal's first version, so a deal loaded open and
+    reported won in a later batch adds nothing to the won history. This sets
+    the two side by side: ``recorded_value`` from facts with a win date and a
+    positive value, ``missed_value`` from late wins with a positive value,
+    and ``missed_share`` = missed / (recorded + missed).
+    """
+    recorded = (
+        facts.where(F.col("Won_Time").isNotNull() & (F.col("Deal_Value") > 0))
+        .groupBy(F.trunc("Won_Time", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("recorded_deals"), F.sum("Deal_Value").alias("_rec"))
+    )
+    missed = (
+        late_wins(staging, facts)
+        .where(F.col("Deal_Value") > 0)
+        .groupBy(F.trunc("Won_Time", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("missed_deals"), F.sum("Deal_Value").alias("_mis"))
+    )
+    joined = recorded.join(missed, "month", "full_outer")
+    rec = F.coalesce(F.col("_rec"), F.lit(0)).cast("decimal(38,2)")
+    mis = F.coalesce(F.col("_mis"), F.lit(0)).cast("decimal(38,2)")
+    return joined.select(
+        "month",
+        F.coalesce("recorded_deals", F.lit(0)).cast("long").alias("recorded_deals"),
+        rec.alias("recorded_value"),
+        F.coalesce("missed_deals", F.lit(0)).cast("long").alias("missed_deals"),
+        mis.alias("missed_value"),
+        F.when(rec + mis > 0, mis.cast("double") / (rec + mis).cast("double")).alias("missed_share"),
+    )
