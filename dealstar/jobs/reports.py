@@ -164,7 +164,8 @@ def duplicate_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.duplicate_rows(common.deal_rows(spark, tables_dir))
 
 
-def reference_distinct_org_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def as_written_org_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and organization id: attribute tuples a whole-tuple dedup would insert."""
     return audits.as_written_org_tuples(common.staging(spark, tables_dir))
 
 
@@ -201,7 +202,7 @@ def fact_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_integrity(_wh(spark, tables_dir))
 
 
-def reference_daily_series_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+def as_written_daily_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily series of the unfixed loads, duplicates and double counting included."""
     return as_written_daily_series(common.staging(spark, tables_dir))
 
