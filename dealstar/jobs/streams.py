@@ -34,9 +34,8 @@ def stream_daily_won_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue of reported wins, each deal once at its earliest report."""
     root = work_folder(spark, "stream-won")
     state = os.path.join(root, "reports")
-    loads.start_batch_stream(
-        _landing(spark, tables_dir), loads.won_revenue_batch(state),
-        os.path.join(root, "checkpoint"), available_now=True,
+    loads.start_won_revenue_stream(
+        _landing(spark, tables_dir), state, os.path.join(root, "checkpoint"), available_now=True
     ).awaitTermination()
     return loads.daily_won_revenue(spark, state)
 

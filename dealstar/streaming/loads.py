@@ -1,9 +1,10 @@
-"""Streaming loads built on ``foreachBatch``: per-deal state kept in Parquet.
+"""Streaming loads: the earliest win report per deal, and deal facts.
 
-Each micro-batch writes its output into a ``batch_id=N`` partition with
+Outputs go through ``foreachBatch`` into a ``batch_id=N`` partition with
 dynamic overwrite, so a batch replayed after a failure rewrites the same
 partition instead of adding to it; the streaming checkpoint records which
-batches are done. State is read as of the batches before the current one.
+batches are done. The win reports use Spark's streaming aggregation state;
+the fact load reads the tables written by earlier batches.
 """
 
 from __future__ import annotations
@@ -50,33 +51,41 @@ def win_reports(staged: DataFrame) -> DataFrame:
     )
 
 
-def _first_report(reports: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*[F.col(c) for c in REPORT_ORDER], "Won_Time", "Deal_Value"))
-    return reports.groupBy("Deal_ID").agg(first.alias("r")).select("Deal_ID", "r")
+def earliest_reports(rows: DataFrame) -> DataFrame:
+    """Streaming per-deal aggregate: each deal's earliest win report so far.
 
+    Spark keeps one state row per deal in its state store and, in update
+    mode, emits a deal again only when an earlier report arrives, so totals
+    don't depend on how arrivals are grouped into micro-batches.
+    """
+    reports = win_reports(stage_rows(rows, keep=("landed_at",)))
+    first = F.min(F.struct(*[F.col(c) for c in REPORT_ORDER], "Won_Time", "Deal_Value"))
+    return reports.groupBy("Deal_ID").agg(first.alias("r"))
 
-def won_revenue_batch(state_path: str):
-    """``foreachBatch`` function keeping, per deal, its earliest win report.
 
-    A batch records a deal only if its report is earlier than every report
-    recorded before, so the state's earliest report per deal, and with it the
-    daily totals, don't depend on how arrivals were grouped.
-    """
+def record_batch(state_path: str):
+    """``foreachBatch`` sink writing each micro-batch's updated deals under its id,
+    so a replayed batch rewrites its own output instead of adding to it."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = _first_report(win_reports(stage_rows(batch, keep=("landed_at",))))
-        prior = _prior(spark, state_path, batch_id)
-        if prior is not None:
-            best = prior.groupBy("Deal_ID").agg(F.min("r").alias("_best"))
-            firsts = firsts.join(best, "Deal_ID", "left").where(
-                F.col("_best").isNull() | (F.col("r") < F.col("_best"))
-            ).drop("_best")
-        _write_batch(firsts, state_path, batch_id)
+        _write_batch(batch, state_path, batch_id)
 
     return apply
 
 
+def start_won_revenue_stream(rows: DataFrame, state_path: str, checkpoint: str, available_now: bool = False):
+    """Maintain the earliest win report per deal from a stream of workbook rows."""
+    writer = (
+        earliest_reports(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(record_batch(state_path))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def daily_won_revenue(spark: SparkSession, state_path: str) -> DataFrame:
     """``ds, y, deals`` from the recorded reports: each deal once, at its earliest report."""
     if not table_exists(spark, state_path):

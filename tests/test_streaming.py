@@ -42,12 +42,11 @@ def test_micro_batches_and_restart_change_nothing(spark, sf0001, landing, tmp_pa
     rows = ingest.read_landing(spark, landing, name_glob="arrival_*.parquet", files_per_trigger=3)
     state = os.path.join(root, "reports")
     ckpt = os.path.join(root, "ckpt")
-    q = loads.start_batch_stream(rows, loads.won_revenue_batch(state), ckpt, available_now=True)
-    q.awaitTermination()
+    loads.start_won_revenue_stream(rows, state, ckpt, available_now=True).awaitTermination()
     first = sorted(tuple(r) for r in loads.daily_won_revenue(spark, state).collect())
     # A restart on the same checkpoint finds nothing new and counts nothing twice.
     again = ingest.read_landing(spark, landing, name_glob="arrival_*.parquet", files_per_trigger=3)
-    loads.start_batch_stream(again, loads.won_revenue_batch(state), ckpt, available_now=True).awaitTermination()
+    loads.start_won_revenue_stream(again, state, ckpt, available_now=True).awaitTermination()
     assert sorted(tuple(r) for r in loads.daily_won_revenue(spark, state).collect()) == first
     whole = sorted(tuple(r) for r in streams.stream_daily_won_revenue(spark, sf0001).collect())
     assert first == whole
