@@ -132,3 +132,69 @@ def test_model_choice_and_failures(spark):
     chosen13 = first_success(forecast_all(series_df(spark, list(range(1, 14))))).collect()
     assert [r.model for r in chosen13] == ["trend_seasonal"]
     assert forecast_all(series_df(spark, [0.0] * 20)).count() == 0
+
+
+def test_one_stump_equals_brute_force_best_split(monkeypatch):
+    """One round of a depth-1 tree: the split maximising the gain over all
+    features and thresholds (ties to the earlier feature, lower threshold)."""
+    monkeypatch.setattr(numeric, "N_ROUNDS", 1)
+    monkeypatch.setattr(numeric, "MAX_DEPTH", 1)
+    rng = np.random.default_rng(9)
+    days = [START + dt.timedelta(days=i) for i in range(90)]
+    y = rng.gamma(2.0, 100.0, 90)
+    base = y.mean()
+    feats = numeric.calendar_features(days)
+    g = base - y
+    best = None
+    for f in range(3):
+        values = sorted(set(feats[:, f]))
+        for lo, hi in zip(values, values[1:]):
+            thr = (lo + hi) / 2
+            left = feats[:, f] < thr
+            gl, gr = g[left].sum(), g[~left].sum()
+            hl, hr = left.sum(), (~left).sum()
+            gain = gl**2 / (hl + 1) + gr**2 / (hr + 1) - g.sum() ** 2 / (len(g) + 1)
+            if gain > 0 and (best is None or gain > best[0] + 1e-9):
+                best = (gain, f, thr)
+    nxt = days[-1] + dt.timedelta(days=1)
+    x = numeric.calendar_features([nxt])[0]
+    _, f, thr = best
+    side = feats[:, f] < thr if x[f] < thr else feats[:, f] >= thr
+    expected = base + 0.3 * (-g[side].sum() / (side.sum() + 1))
+    assert numeric.boosted_trees(days, y, 1)[0] == pytest.approx(max(expected, 0.0), rel=1e-9)
+
+
+def test_label_is_batch_date_plus_one(spark):
+    from dealstar.plans.forecasting import next_day_forecast
+
+    values = [100.0 + i for i in range(20)]
+    batch = START + dt.timedelta(days=26)  # the last win is a week before the batch
+    row = next_day_forecast(series_df(spark, values), batch).first()
+    assert row.ds == START + dt.timedelta(days=20)
+    assert row.Predicted_Won_Time == batch + dt.timedelta(days=1)
+    assert row.Prediction_Model == "trend_seasonal" and row.Predicted_Deal_Value >= 0
+
+
+def test_failed_run_keeps_previous_forecast(spark, scratch):
+    import os
+
+    from dealstar.plans.forecasting import (
+        facts_with_forecast,
+        latest_forecast,
+        next_day_forecast,
+        publish_forecast,
+        read_forecasts,
+    )
+
+    path = os.path.join(scratch, "forecasts")
+    assert publish_forecast(next_day_forecast(series_df(spark, [5.0] * 20), START), path) == 1
+    assert publish_forecast(next_day_forecast(series_df(spark, [0.0] * 20), START), path) == 0
+    facts = spark.createDataFrame(
+        [], "Deal_ID_SK_PK long, Deal_ID_NK long, Product_Amount decimal(18,2), Product_Quantity long, "
+        "Deal_Value decimal(18,2), Won_Time date, Deal_Created_Date date, Lost_Reason string, "
+        "Organization_SK long, Owner_ID_FK long, Status_ID_FK long, Date_FK long")
+    view = facts_with_forecast(spark, facts, latest_forecast(read_forecasts(spark, path))).collect()
+    assert len(view) == 1 and view[0].Deal_ID_SK_PK == -2
+    assert view[0].Predicted_Deal_Value == pytest.approx(5.0, rel=1e-6)
+    empty_view = facts_with_forecast(spark, facts, None).collect()
+    assert len(empty_view) == 1 and empty_view[0].Prediction_Model is None
