@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.session import ensure_checkpoint_dir
@@ -81,11 +81,12 @@ def dense_keys(
 
     ``order_by`` must be a total order (unique per row) for the keys to be
     repeatable. The rows are range-partitioned and sorted inside partitions;
-    each row's position inside its partition plus the row counts of earlier
-    partitions gives its rank, so no step holds more than one partition. The
+    a row's rank is its position inside its partition plus the row counts of
+    the partitions before it, so no step holds more than one partition. The
     sorted rows are checkpointed first, so the counts and the numbering read
-    the same partitions even if tasks are retried; only the per-partition
-    counts (one row per partition) are broadcast.
+    the same partitions even if tasks are retried. Only the row count of each
+    partition reaches the driver (one number per partition, as
+    ``RDD.zipWithIndex`` does); the offsets go back as a broadcast table.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -96,20 +97,20 @@ def dense_keys(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     ).checkpoint(eager=True)
-    counts = ordered.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part",
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-    )
-    numbered = ordered.join(F.broadcast(offsets), "_part")
-    key = F.lit(start) + F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    return numbered.withColumn(key_col, key.cast("long")).drop(
-        "_part", "_pos", "_first", "_before"
+    counts = sorted(
+        (r[0], r[1]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1))).collect()
     )
+    offsets, before = [], 0
+    for part, rows in counts:
+        offsets.append((part, before))
+        before += rows
+    table = spark.createDataFrame(offsets or [(0, 0)], "_part int, _before long")
+    numbered = ordered.join(F.broadcast(table), "_part")
+    # monotonically_increasing_id puts the partition index in the upper 31
+    # bits and the row's position inside the partition in the lower 33.
+    inside = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+    key = F.lit(start) + F.col("_before") + inside + F.lit(1)
+    return numbered.withColumn(key_col, key.cast("long")).drop("_part", "_pos", "_before")
 
 
 # Dimension lookups below this many rows are broadcast to the fact side.
