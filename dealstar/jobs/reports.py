@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.jobs import common
+from dealstar.operators.keys import dense_keys
 from dealstar.operators.series import daily_series, won_history as won_rows
 from dealstar.plans import audits, reports
 from dealstar.plans.current_state import current_deal_state
@@ -24,7 +25,7 @@ def won_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_won_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All won facts in win order with their position, whatever their value."""
     won = _wh(spark, tables_dir).facts.where(F.col("Won_Time").isNotNull())
-    return reports.dense_keys(
+    return dense_keys(
         won.select("Deal_ID_SK_PK", "Deal_ID_NK", "Won_Time", "Deal_Value"),
         ["Won_Time", "Deal_ID_SK_PK"],
         "position",

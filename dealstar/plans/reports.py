@@ -133,20 +133,34 @@ def product_pairs(wh: Warehouse, min_deals: int = 5) -> DataFrame:
 
     A pair can only reach the threshold if both products do, so products below
     it are dropped before pairs are formed (the Apriori rule). Pairs are then
-    formed inside each deal, whose product list is bounded by its workbook cell,
-    on integer keys; names are attached after the pair counts are reduced.
+    generated inside each deal from its sorted product ids, exactly once per
+    pair, so a deal with k kept products yields k(k-1)/2 rows; the list is
+    bounded by its workbook cell. Names are attached after the counts are
+    reduced.
     """
     bridge = wh.bridge.select("Deal_ID_FK", "Product_ID_FK")
     total = scalar(bridge.agg(F.countDistinct("Deal_ID_FK")))
     per_product = bridge.groupBy("Product_ID_FK").agg(F.count(F.lit(1)).alias("_deals"))
     frequent = per_product.where(F.col("_deals") >= min_deals)
     kept = bridge.join(frequent.select("Product_ID_FK"), "Product_ID_FK", "left_semi")
-    a = kept.select("Deal_ID_FK", F.col("Product_ID_FK").alias("_pa"))
-    b = kept.select("Deal_ID_FK", F.col("Product_ID_FK").alias("_pb"))
+    per_deal = (
+        kept.groupBy("Deal_ID_FK")
+        .agg(F.array_sort(F.collect_list("Product_ID_FK")).alias("_ps"))
+        .where(F.size("_ps") >= 2)
+    )
+    # Each pair (a, b) with a listed before b in the deal's sorted ids, once.
+    pairs_of_deal = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.size("_ps") - 1),
+            lambda i: F.transform(
+                F.slice("_ps", i + 1, F.size("_ps") - i),
+                lambda b: F.struct(F.element_at("_ps", i).alias("_pa"), b.alias("_pb")),
+            ),
+        )
+    )
     pairs = (
-        a.join(b, "Deal_ID_FK")
-        .where(F.col("_pa") < F.col("_pb"))
-        .groupBy("_pa", "_pb")
+        per_deal.select(F.explode(pairs_of_deal).alias("_pair"))
+        .groupBy("_pair._pa", "_pair._pb")
         .agg(F.count(F.lit(1)).alias("deals"))
         .where(F.col("deals") >= min_deals)
     )

@@ -23,6 +23,7 @@ from dealstar.operators.warehouse import (
     new_product_rows,
     new_status_rows,
 )
+from dealstar.sources.staging import materialize
 
 
 @dataclass
@@ -52,7 +53,9 @@ def build_warehouse(staging: DataFrame) -> Warehouse:
     else:
         calendar = calendar_rows(spark, last)
     facts = new_fact_rows(staging, owners, statuses, organizations)
-    bridge = new_bridge_rows(staging, facts, products)
+    # The other tables are already materialized by their key numbering; the
+    # bridge is written once too, so reports over it don't re-explode lists.
+    bridge = materialize(new_bridge_rows(staging, facts, products), "bridge")
     return Warehouse(
         staging=staging,
         owners=owners,
