@@ -13,12 +13,7 @@ from dealstar.jobs.reports import (
 )
 from dealstar.operators.forecast.backtest import model_backtest
 from dealstar.operators.forecast.holt_winters import holt_winters_backtest, holt_winters_fixed
-from dealstar.operators.forecast.models import (
-    first_success,
-    forecast_all,
-    holt_winters_fitted,
-    single_model,
-)
+from dealstar.operators.forecast.models import forecast_all, holt_winters_fitted, single_model
 from dealstar.operators.forecast.trend_weekday import trend_weekday
 from dealstar.operators.series import daily_series, won_history
 from dealstar.plans import forecasting
@@ -90,9 +85,7 @@ def forecast_per_organization(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def forecast_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first successful model's next-day value per region series."""
-    results = forecast_all(daily_won_series_per_region(spark, tables_dir), keys=["Region"], horizon=1)
-    chosen = first_success(results, ["Region"])
-    return chosen.select("Region", F.col("model").alias("Prediction_Model"), "ds", "yhat")
+    return forecasting.forecast_horizon(daily_won_series_per_region(spark, tables_dir), 1, keys=["Region"])
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

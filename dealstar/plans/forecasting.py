@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
-from dealstar.operators.forecast.models import first_success, forecast_all
+from dealstar.operators.forecast.models import first_success_forecast
+from dealstar.operators.series import daily_series, won_history
 from dealstar.session import table_exists
 
 FORECAST_KEY = -2
@@ -35,7 +36,7 @@ def next_day_forecast(
     empty, all zero, or every model fails.
     """
     keys = list(keys)
-    chosen = first_success(forecast_all(series, keys, horizon=1), keys)
+    chosen = first_success_forecast(series, keys, horizon=1)
     label = (
         F.date_add(F.lit(str(latest_batch)).cast("date"), 1)
         if latest_batch is not None
@@ -51,10 +52,26 @@ def next_day_forecast(
     )
 
 
+def forecast_series(facts: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    """The daily won series a forecast trains on.
+
+    By default only the won facts count. Given ``batch`` (the day's staging
+    rows), its won rows with a positive value are added on top, as the job
+    always did, even when the facts already hold them (``include_batch``).
+    """
+    won = won_history(facts).select("Won_Time", "Deal_Value")
+    if batch is not None:
+        extra = batch.where(F.col("Won_Time").isNotNull() & (F.col("Deal_Value") > 0)).select(
+            F.to_date("Won_Time").alias("Won_Time"), "Deal_Value"
+        )
+        won = won.unionByName(extra)
+    return daily_series(won)
+
+
 def forecast_horizon(series: DataFrame, horizon: int, keys: Sequence[str] = ()) -> DataFrame:
     """``horizon`` days from the first model whose every value succeeds."""
     keys = list(keys)
-    chosen = first_success(forecast_all(series, keys, horizon=horizon), keys)
+    chosen = first_success_forecast(series, keys, horizon=horizon)
     return chosen.select(*keys, F.col("model").alias("Prediction_Model"), "ds", "yhat")
 
 

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.operators import warehouse as W
-from dealstar.operators.series import daily_series, won_history
 from dealstar.plans.forecasting import (
     facts_with_forecast,
+    forecast_series,
     latest_forecast,
     next_day_forecast,
     publish_forecast,
@@ -156,23 +156,33 @@ def load_batch(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePat
     return added
 
 
-def refresh_forecast(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePaths) -> int:
-    """Forecast tomorrow from all loaded facts; appends nothing if every model fails."""
+def refresh_forecast(
+    spark: SparkSession, ingestion_date: dt.date, paths: WarehousePaths, include_batch: bool = False
+) -> int:
+    """Forecast tomorrow from all loaded facts; appends nothing if every model fails.
+
+    ``include_batch`` adds the day's staged won rows on top of the facts.
+    """
     if not table_exists(spark, paths.fact_deals):
         return 0
     facts = spark.read.parquet(paths.fact_deals)
-    series = daily_series(won_history(facts))
+    batch = read_batch(spark, paths.staging, ingestion_date) if include_batch else None
+    series = forecast_series(facts, batch)
     return publish_forecast(next_day_forecast(series, ingestion_date), paths.forecasts)
 
 
 def run_day(
-    spark: SparkSession, workbook_rows: DataFrame, ingestion_date: dt.date, paths: WarehousePaths
+    spark: SparkSession,
+    workbook_rows: DataFrame,
+    ingestion_date: dt.date,
+    paths: WarehousePaths,
+    include_batch: bool = False,
 ) -> dict[str, int]:
     """Stage a workbook, load its date and refresh the forecast."""
     staged = stage_workbook(spark, workbook_rows, paths)
     added = load_batch(spark, ingestion_date, paths) if table_exists(spark, paths.staging) else {}
     added["staging"] = staged
-    added["forecasts"] = refresh_forecast(spark, ingestion_date, paths)
+    added["forecasts"] = refresh_forecast(spark, ingestion_date, paths, include_batch)
     return added
 
 

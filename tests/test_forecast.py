@@ -198,3 +198,13 @@ def test_failed_run_keeps_previous_forecast(spark, scratch):
     assert view[0].Predicted_Deal_Value == pytest.approx(5.0, rel=1e-6)
     empty_view = facts_with_forecast(spark, facts, None).collect()
     assert len(empty_view) == 1 and empty_view[0].Prediction_Model is None
+
+
+@pytest.mark.parametrize("values", [[70.0], list(range(1, 14)), [5.0, 0.0] * 20, [0.0] * 10])
+def test_first_success_forecast_equals_choice_over_all_models(spark, values):
+    from dealstar.operators.forecast.models import first_success_forecast
+
+    df = series_df(spark, values)
+    lazy = sorted(tuple(r) for r in first_success_forecast(df, horizon=2).collect())
+    full = sorted(tuple(r) for r in first_success(forecast_all(df, horizon=2)).collect())
+    assert lazy == full

@@ -163,3 +163,17 @@ def test_as_written_series_counts_duplicates(staging):
 
     series = as_written_daily_series(staging).orderBy("ds").collect()
     assert [r.y for r in series] == [200.0, 0.0, 50.0, 0.0, 440.0]
+
+
+def test_forecast_series_with_the_batch(staging, wh):
+    """Adding the day's raw won rows on top of the facts counts them again."""
+    from dealstar.plans.forecasting import forecast_series
+
+    day1 = staging.where(F.col("ingestion_date") == D1)
+    facts1 = build_warehouse(day1).facts
+    s1 = forecast_series(facts1, day1).orderBy("ds").collect()
+    assert [r.y for r in s1] == [300.0, 0.0, 100.0]
+    day2 = staging.where(F.col("ingestion_date") == D2)
+    s2 = forecast_series(wh.facts, day2).orderBy("ds").collect()
+    assert [r.y for r in s2] == [100.0, 0.0, 50.0, 0.0, 440.0]
+    assert [r.y for r in forecast_series(wh.facts).orderBy("ds").collect()] == [100.0, 0.0, 50.0, 0.0, 70.0]
