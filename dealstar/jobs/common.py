@@ -32,7 +32,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def deal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_deal_rows(spark, table_path(tables_dir, "deal_rows"))
+    """Decoded workbook rows, spread over the cores when the file has few splits."""
+    return spread_input(read_deal_rows(spark, table_path(tables_dir, "deal_rows")))
 
 
 def extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _STAGING.get(key)
     if staged is None:
         staged = materialize(
-            stage_rows(spread_input(deal_rows(spark, tables_dir))),
+            stage_rows(deal_rows(spark, tables_dir)),
             "staging",
             ["ingestion_date", "source_file"],
         )
