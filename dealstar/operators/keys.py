@@ -90,10 +90,14 @@ def dense_keys(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution coalesces the range
+    # partitions to the data size; it merges only adjacent ranges, so the
+    # partitions stay in key order.
+    ranged = (
+        df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    )
     ordered = (
-        df.repartitionByRange(max(n, 1), *order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     ).checkpoint(eager=True)

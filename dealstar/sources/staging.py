@@ -24,12 +24,12 @@ def write_staging(staging: DataFrame, path: str, mode: str = "replace") -> None:
     ``mode='replace'`` (the default) replaces the dates present, so staging a
     date again doesn't duplicate it; ``mode='append'`` adds the rows as they
     are. Rows are range-partitioned by (date, workbook) first, so each task
-    writes a few whole dates and a large date is split across tasks.
+    writes a few whole dates and a large date is split across tasks; adaptive
+    execution sizes the partition count to the data.
     """
-    n = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         staging.select(*schemas.STAGING_COLUMNS)
-        .repartitionByRange(max(n, 1), "ingestion_date", "source_file")
+        .repartitionByRange("ingestion_date", "source_file")
         .sortWithinPartitions("ingestion_date", "source_file", "staging_raw_id")
         .write.mode("append" if mode == "append" else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
