@@ -177,3 +177,21 @@ def test_forecast_series_with_the_batch(staging, wh):
     s2 = forecast_series(wh.facts, day2).orderBy("ds").collect()
     assert [r.y for r in s2] == [100.0, 0.0, 50.0, 0.0, 440.0]
     assert [r.y for r in forecast_series(wh.facts).orderBy("ds").collect()] == [100.0, 0.0, 50.0, 0.0, 70.0]
+
+
+def test_merging_batches_one_by_one_equals_current_state(staging):
+    """Upserting each day's rows into the stored state gives the closed-form
+    current state, and merging the latest batch again changes nothing."""
+    from dealstar.plans.current_state import current_deal_state, merge_batch
+
+    day1 = staging.where(F.col("ingestion_date") == D1)
+    day2 = staging.where(F.col("ingestion_date") == D2)
+    state = merge_batch(current_deal_state(day1).limit(0), day1)
+    state = merge_batch(state, day2)
+    want = current_deal_state(staging)
+    assert rows(state, *want.columns) == rows(want, *want.columns)
+    again = merge_batch(state, day2)
+    assert rows(again, *want.columns) == rows(want, *want.columns)
+    deal_104 = [r for r in state.collect() if r.Deal_ID == 104][0]
+    assert (deal_104.first_batch, deal_104.ingestion_date, deal_104.batches) == (D1, D2, 2)
+    assert deal_104.Status_ID == 1
