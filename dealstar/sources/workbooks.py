@@ -49,12 +49,19 @@ DECODED = T.StructType(
 )
 
 
+_COLUMNS: dict[str, int] = {}
+
+
 def _column_index(ref: str) -> int:
-    letters = "".join(ch for ch in ref if ch.isalpha())
-    n = 0
-    for ch in letters.upper():
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
+    """0-based column of a cell reference ('A1' -> 0, 'AB7' -> 27)."""
+    letters = ref.rstrip("0123456789").upper()
+    idx = _COLUMNS.get(letters)
+    if idx is None:
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        idx = _COLUMNS[letters] = n - 1
+    return idx
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -132,29 +139,36 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
         dates = _date_styles(zf)
         name, part, date1904 = _first_sheet(zf)
         rows: list[list[str | None]] = []
+        cell_tag, value_tag, text_tag = _NS + "c", _NS + "v", _NS + "t"
         for _, el in ET.iterparse(zf.open(part)):
             if el.tag != _NS + "row":
                 continue
             cells: dict[int, str | None] = {}
-            for pos, c in enumerate(el.iter(_NS + "c")):
+            for pos, c in enumerate(el):
+                if c.tag != cell_tag:
+                    continue
                 ref = c.get("r")
                 idx = _column_index(ref) if ref else pos
                 kind = c.get("t", "n")
-                v = c.find(_NS + "v")
+                value = None
+                for child in c:
+                    if child.tag == value_tag:
+                        value = child.text
                 text = None
-                if kind == "s" and v is not None:
-                    text = strings[int(v.text)]
-                elif kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(_NS + "t"))
-                elif kind in ("str", "e") and v is not None:
-                    text = v.text or ""
-                elif kind == "b" and v is not None:
-                    text = "TRUE" if v.text == "1" else "FALSE"
-                elif v is not None and v.text is not None:
-                    style = int(c.get("s", "0"))
-                    text = (
-                        serial_to_text(float(v.text), date1904) if style in dates else _number_text(v.text)
-                    )
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(text_tag))
+                elif value is None:
+                    text = None
+                elif kind == "s":
+                    text = strings[int(value)]
+                elif kind in ("str", "e"):
+                    text = value
+                elif kind == "b":
+                    text = "TRUE" if value == "1" else "FALSE"
+                elif dates and int(c.get("s", "0")) in dates:
+                    text = serial_to_text(float(value), date1904)
+                else:
+                    text = _number_text(value)
                 cells[idx] = text
             r = int(el.get("r")) - 1 if el.get("r") else len(rows)
             while len(rows) < r:
