@@ -61,8 +61,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and each row's offset in them; nulls are empty."""
     column = column.cast(pa.large_string())
-    if column.null_count:
-        column = column.fill_null("")
+    return byte_rows(column.fill_null("") if column.null_count else column)
+
+
+def byte_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text or binary column without nulls and each row's offset in them."""
+    if column.type == pa.binary():
+        column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     held = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
