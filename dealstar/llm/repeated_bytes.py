@@ -214,7 +214,8 @@ def _search_shards(length: int):
             prints = words.hash_words(data, at, at + length)
             by = np.argsort(prints)
             at, prints = at[by], prints[by]
-            cuts = np.searchsorted(prints, (np.arange(1, parts) * ((1 << 64) // parts)).astype(np.uint64))
+            limits = np.array([k * ((1 << 64) // parts) for k in range(1, parts)], dtype=np.uint64)
+            cuts = np.searchsorted(prints, limits)
             owner = np.searchsorted(offsets, at, side="right") - 1
             for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(at)])):
                 for i in range(a, b, 1 << 16):
