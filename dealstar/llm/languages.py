@@ -41,7 +41,7 @@ for _first in (65, 97):
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.log1p(ngram_counts(_LETTERS[data], offsets, DIMS, (1, 2, 3)))
+    return np.sqrt(ngram_counts(_LETTERS[data], offsets, DIMS, (1, 2, 3)))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
