@@ -261,7 +261,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "blocks",
     )
     exact = (
-        texts.join(blocks, "doc_id")
+        texts.join(blocks.hint("merge"), "doc_id")
         .select("doc_id", "block", "text")
         .repartition("block")
         .sortWithinPartitions("block", "doc_id")
