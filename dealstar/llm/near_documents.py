@@ -40,7 +40,7 @@ from dealstar.session import ship_package
 from dealstar.sources.staging import materialize
 
 TREES = 8
-LEVELS = 4
+LEVELS = 3
 TOKENS = 32
 SKETCH_BITS = 64
 #: A pair with similarity 0.8 differs in 6.4 of 64 sketch bits on average.
