@@ -19,14 +19,13 @@ from dealstar.functions.times import (
     valid_extract_time,
     weekday_monday0,
 )
-from dealstar.functions.values import clean_money, floor_zero, nan_to_null
+from dealstar.functions.values import clean_money, nan_to_null
 
 __all__ = [
     "batch_date_of",
     "calendar_key",
     "clean_money",
     "day_name",
-    "floor_zero",
     "month_name",
     "nan_to_null",
     "parse_extract_time",

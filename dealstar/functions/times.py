@@ -9,10 +9,10 @@ from dealstar.functions.text import trim_unicode
 
 # The accepted shapes of a time cell: YYYY-MM-DD, optionally followed by a
 # space or 'T' and HH:MM:SS.
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # A well-named workbook: deals_YYYY-MM-DD.xlsx after the last '/'.
-_WORKBOOK_NAME = r"(^|/)deals_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx$"
+_WORKBOOK_NAME = r"(^|/)deals_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx\z"
 
 # First day of the calendar dimension and the day before it, whose distance
 # gives the calendar's surrogate key (2020-01-01 is key 1).
@@ -28,11 +28,8 @@ def parse_extract_time(c: Column | str) -> Column:
     '24:00:00' give NULL). A bare date is midnight.
     """
     text = trim_unicode(c)
-    full = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(
-        F.translate(text, "T", " ")
-    )
-    parsed = F.when(text.rlike(_TIME_SHAPE), F.try_to_timestamp(full, F.lit("yyyy-MM-dd HH:mm:ss")))
-    return parsed.cast("timestamp_ntz")
+    # cast without a zone on the way: an hour that the session's zone skips stays as typed
+    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def valid_extract_time(c: Column | str) -> Column:

@@ -17,8 +17,3 @@ def nan_to_null(c: Column | str) -> Column:
 def clean_money(c: Column | str) -> Column:
     """Double cell -> decimal(18,2), rounded half away from zero; NaN and NULL give NULL."""
     return nan_to_null(c).try_cast(MONEY)
-
-
-def floor_zero(c: Column) -> Column:
-    """Negative forecasts become 0; NULL (a failed forecast) stays NULL."""
-    return F.when(c < 0, F.lit(0.0)).otherwise(c)

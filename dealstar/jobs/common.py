@@ -3,8 +3,8 @@ derived from them.
 
 A tables folder holds one Parquet dataset per table (``deal_rows.parquet``,
 ``extract_files.parquet``, ``run_requests.parquet``, ...). The warehouse built
-from a folder is kept per Spark application, so the reports of one session
-share one build instead of each rebuilding the star schema.
+from a folder is kept per Spark application until its files change, so the
+reports of one session share one build.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealstar.plans.warehouse import Warehouse, build_warehouse
-from dealstar.session import spread_input
-from dealstar.sources.staging import materialize
+from dealstar.sources.extracts import rejected_rows
+from dealstar.sources.staging import read_staging, work_folder, write_staging
 from dealstar.sources import (
     read_deal_rows,
     read_extract_files,
@@ -23,8 +24,9 @@ from dealstar.sources import (
     stage_rows,
 )
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
-_STAGING: dict[tuple[str, str], DataFrame] = {}
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+_STAGING: dict[tuple, DataFrame] = {}
+_FOLDERS: dict[tuple, str] = {}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,8 +34,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def deal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded workbook rows, spread over the cores when the file has few splits."""
-    return spread_input(read_deal_rows(spark, table_path(tables_dir, "deal_rows")))
+    return read_deal_rows(spark, table_path(tables_dir, "deal_rows"))
 
 
 def extract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,30 +45,44 @@ def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_run_requests(spark, table_path(tables_dir, "run_requests"))
 
 
+def _version(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names what a folder's deal rows are now: their files, sizes and times."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(table_path(tables_dir, "deal_rows"))
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    return (spark.sparkContext.applicationId, tables_dir, *files.agg(F.count("file"), F.bit_xor("file")).first())
+
+
+def output_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where this application keeps the tables that jobs write for a tables folder."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FOLDERS:
+        _FOLDERS[key] = work_folder(spark, "warehouse")
+    return _FOLDERS[key]
+
+
 def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows of every well-named workbook in the folder.
 
-    Staged once per application into a Parquet table clustered by date in the
-    checkpoint folder, as the daily ingest does, so the loads and reports read
-    typed, pruned columns instead of re-parsing every workbook cell.
+    Written once per state of the input, partitioned by date, with the rows of
+    badly named workbooks beside it; staging again replaces each date's rows.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    staged = _STAGING.get(key)
-    if staged is None:
-        staged = materialize(
-            stage_rows(deal_rows(spark, tables_dir)),
-            "staging",
-            ["ingestion_date", "source_file"],
-        )
-        _STAGING[key] = staged
-    return staged
+    key = _version(spark, tables_dir)
+    if key not in _STAGING:
+        folder = work_folder(spark, "staging")
+        rows = deal_rows(spark, tables_dir)
+        write_staging(stage_rows(rows), os.path.join(folder, "staging"))
+        rejected_rows(rows).write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
+        _STAGING[key] = read_staging(spark, os.path.join(folder, "staging"))
+    return _STAGING[key]
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse after loading every batch of the folder, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    built = _WAREHOUSES.get(key)
-    if built is None:
-        built = build_warehouse(staging(spark, tables_dir))
-        _WAREHOUSES[key] = built
-    return built
+    """The warehouse after loading every batch of the folder, built once per state of the input."""
+    key = _version(spark, tables_dir)
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = build_warehouse(staging(spark, tables_dir))
+    return _WAREHOUSES[key]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,16 @@ def forecast_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tomorrow's revenue from the first model that succeeds."""
-    return forecasting.next_day_forecast(
+    """Tomorrow's revenue from the first model that succeeds, as written to the
+    forecast table; no row, and the earlier forecast kept, when every model fails."""
+    path = os.path.join(common.output_folder(spark, tables_dir), "forecasts")
+    forecast = forecasting.next_day_forecast(
         daily_won_series(spark, tables_dir), _latest_batch(spark, tables_dir)
     )
+    written = forecasting.publish_forecast(forecast, path)
+    if not written:
+        return forecast.limit(0)
+    return forecasting.latest_forecast(forecasting.read_forecasts(spark, path)).select(*forecast.columns)
 
 
 def forecast_next_week(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +107,8 @@ def model_selection_by_backtest(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def facts_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts plus the single -2 row holding this run's next-day forecast."""
+    """Facts plus the single -2 row holding the latest forecast, after refreshing it."""
     facts = common.warehouse(spark, tables_dir).facts
-    forecast = next_day_forecast(spark, tables_dir)
-    return forecasting.facts_with_forecast(spark, facts, forecast)
+    next_day_forecast(spark, tables_dir)
+    stored = forecasting.read_forecasts(spark, os.path.join(common.output_folder(spark, tables_dir), "forecasts"))
+    return forecasting.facts_with_forecast(spark, facts, forecasting.latest_forecast(stored))

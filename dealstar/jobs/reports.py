@@ -9,7 +9,9 @@ from dealstar.jobs import common
 from dealstar.operators.keys import dense_keys
 from dealstar.operators.series import daily_series, won_history as won_rows
 from dealstar.plans import audits, reports
+from dealstar.plans import history
 from dealstar.plans.current_state import current_deal_state
+from dealstar.sources.staging import materialize
 from dealstar.plans.parity import as_written_daily_series
 
 
@@ -158,7 +160,8 @@ def extract_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.quarantine(common.deal_rows(spark, tables_dir))
+    """Rows that can't load cleanly, written beside staging, with every reason."""
+    return materialize(audits.quarantine(common.deal_rows(spark, tables_dir)), "quarantine")
 
 
 def duplicate_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +215,13 @@ def missed_late_win_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per win month: revenue recorded by the facts and late-win revenue they miss."""
     wh = _wh(spark, tables_dir)
     return audits.missed_late_win_revenue(wh.staging, wh.facts)
+
+
+def owner_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name a sales rep has had and when it was valid."""
+    return history.owner_name_history(common.staging(spark, tables_dir))
+
+
+def open_deals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals open at the end of each day, their value, and how many opened and closed."""
+    return history.open_deals_by_day(common.staging(spark, tables_dir))

@@ -15,7 +15,8 @@ from dealstar.streaming import ingest, loads
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.read_landing(spark, tables_dir, name_glob="deal_rows.parquet")
+    # the pattern makes the table a stream source whether it is one file or a folder of them
+    return ingest.read_landing(spark, os.path.join(tables_dir, "deal_rows.parquet*"))
 
 
 def stream_ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.jobs import common
 from dealstar.plans.audits import batch_counts, table_row_counts
-from dealstar.plans.pipeline import request_outcomes
+from dealstar.plans.pipeline import run_backlog
+from dealstar.sources.workbooks import decode_workbooks
 
 
 def ingest_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,10 +67,21 @@ def staging_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of each run request, in request order: bad date, missing file,
-    loaded or reloaded, with the workbook's staged rows."""
-    return request_outcomes(
+    """Apply all run requests: stage their workbooks, load the warehouse and write
+    the forecast. Returns each request's outcome: bad date, missing file, loaded
+    or reloaded, with the workbook's staged rows."""
+    return run_backlog(
+        spark,
         common.run_requests(spark, tables_dir),
         common.extract_files(spark, tables_dir),
         common.deal_rows(spark, tables_dir),
+        os.path.join(common.output_folder(spark, tables_dir), "daily-run"),
+    )
+
+
+def decode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every readable workbook of the undecoded backlog, in the extracts' schema."""
+    files = spark.read.parquet(common.table_path(tables_dir, "workbook_files"))
+    return decode_workbooks(
+        files.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modificationTime"), "content")
     )

@@ -116,19 +116,3 @@ def dense_keys(
     key = F.lit(start) + F.col("_before") + inside + F.lit(1)
     return numbered.withColumn(key_col, key.cast("long")).drop("_part", "_pos", "_before")
 
-
-# Dimension lookups below this many rows are broadcast to the fact side.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join only after counting ``df`` below ``max_rows``.
-
-    Lookups such as dimensions are joined to facts where one client or
-    product can hold a large share of rows; broadcasting the lookup avoids a
-    skewed shuffle partition. Beyond the bound the plain shuffle join is kept,
-    where adaptive execution splits skewed partitions. Counting is cheap
-    because lookups are materialized tables.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -51,11 +51,6 @@ def daily_series(
     )
 
 
-def future_dates(last_day: Column, horizon: int) -> Column:
-    """Array of the ``horizon`` days after ``last_day``."""
-    return F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon))
-
-
 def series_positions(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``t``, the 0-based day index within each series (days since its first day).
 

@@ -26,7 +26,6 @@ from dealstar.functions import (
 )
 from dealstar.functions.times import CALENDAR_START
 from dealstar.operators.keys import (
-    broadcast_if_small,
     dense_keys,
     first_version,
     max_key,
@@ -196,17 +195,17 @@ FACT_PAYLOAD = [
 
 
 def _resolve_fk(
-    facts: DataFrame, dim: DataFrame, id_col: str, nk: str, sk: str, out: str
+    facts: DataFrame, dim: DataFrame, id_col: str, nk: str, sk: str, out: str, stored: bool
 ) -> DataFrame:
-    """Left-join a dimension key that was present by the fact's batch, else -1."""
-    d = broadcast_if_small(
-        dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(BATCH).alias("_db"))
-    )
-    joined = facts.join(
-        d,
-        (facts[id_col] == d["_dnk"]) & (d["_db"] <= facts[BATCH]),
-        "left",
-    )
+    """Left-join a dimension key, -1 where there is none.
+
+    A stored dimension holds what was loaded before these facts, whatever its
+    date. One built from all batches at once must have held the id by the
+    fact's own batch.
+    """
+    d = dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(BATCH).alias("_db"))
+    same = facts[id_col] == d["_dnk"]
+    joined = facts.join(d, same if stored else same & (d["_db"] <= facts[BATCH]), "left")
     return joined.withColumn(out, F.coalesce("_dsk", F.lit(-1).cast("long"))).drop(
         "_dnk", "_dsk", "_db", id_col
     )
@@ -218,13 +217,14 @@ def new_fact_rows(
     statuses: DataFrame,
     organizations: DataFrame,
     existing: DataFrame | None = None,
+    stored_dimensions: bool = False,
 ) -> DataFrame:
     """Deals first seen in ``staging``, one fact each, with resolved keys.
 
     A deal's fact is its first batch's row with the highest ``staging_raw_id``;
     later rows never change it (a deal first seen open keeps a NULL win time).
-    Foreign keys resolve when the id entered its dimension by the deal's batch,
-    else -1; ``Date_FK`` is the created date's calendar key when the date lies
+    Foreign keys resolve when the id entered its dimension by the deal's batch
+    (with ``stored_dimensions``, when it is in the dimension), else -1; ``Date_FK`` is the created date's calendar key when the date lies
     between 2020-01-01 and the batch date, else -1. Rows without ``Deal_ID``
     make no fact.
     """
@@ -246,10 +246,11 @@ def new_fact_rows(
         resolve_id("Status_Id").alias("_sta"),
     )
     fresh = _resolve_fk(
-        fresh, organizations, "_org", "Organization_ID_NK", "Organization_ID_SK_PK", "Organization_SK"
+        fresh, organizations, "_org", "Organization_ID_NK", "Organization_ID_SK_PK", "Organization_SK",
+        stored_dimensions,
     )
-    fresh = _resolve_fk(fresh, owners, "_own", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK")
-    fresh = _resolve_fk(fresh, statuses, "_sta", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK")
+    fresh = _resolve_fk(fresh, owners, "_own", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK", stored_dimensions)
+    fresh = _resolve_fk(fresh, statuses, "_sta", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK", stored_dimensions)
     created = F.col("Deal_Created_Date")
     in_calendar = (created >= F.lit(CALENDAR_START).cast("date")) & (created <= F.col(BATCH))
     fresh = fresh.withColumn(
@@ -293,7 +294,7 @@ def new_bridge_rows(
         .agg(F.min("ingestion_date").alias(BATCH))
     )
     f = facts.select(F.col("Deal_ID_NK").alias("Deal_ID"), F.col("Deal_ID_SK_PK").alias("Deal_ID_FK"))
-    p = broadcast_if_small(products.select("Product", F.col("Product_SK_PK").alias("Product_ID_FK")))
+    p = products.select("Product", F.col("Product_SK_PK").alias("Product_ID_FK"))
     linked = pairs.join(f, "Deal_ID").join(p, "Product")
     fresh = unseen(linked, existing, ["Deal_ID_FK", "Product_ID_FK"])
     return fresh.select("Deal_ID_FK", "Product_ID_FK", BATCH)

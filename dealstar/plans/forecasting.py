@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar import schemas
@@ -98,8 +98,7 @@ def latest_forecast(forecasts: DataFrame | None) -> DataFrame | None:
     """The most recent row of the forecast table."""
     if forecasts is None:
         return None
-    w = Window.orderBy(F.desc("Prediction_Timestamp"), F.desc("ds"))
-    return forecasts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return forecasts.orderBy(F.desc("Prediction_Timestamp"), F.desc("ds")).limit(1)
 
 
 def facts_with_forecast(spark: SparkSession, facts: DataFrame, forecast: DataFrame | None) -> DataFrame:

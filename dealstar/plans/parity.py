@@ -40,7 +40,7 @@ def _dimension_copies(staging: DataFrame, nk: Column, where: Column, tuple_cols:
 def as_written_daily_series(staging: DataFrame) -> DataFrame:
     """``ds, y`` of the unfixed loads after every batch, in date order."""
     owners = _dimension_copies(
-        staging, resolve_id("Owner_Id"), F.col("Owner").isNotNull(), ["Owner_Id", "Owner"]
+        staging, resolve_id("Owner_Id"), F.col("Owner").isNotNull(), ["Owner"]
     )
     statuses = _dimension_copies(
         staging, resolve_id("Status_Id"), F.col("Status").isNotNull(), ["Status_Id", "Status"]

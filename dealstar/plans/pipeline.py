@@ -23,8 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealstar import schemas
 from dealstar.operators import warehouse as W
+from dealstar.plans.audits import batch_counts
 from dealstar.plans.forecasting import (
     facts_with_forecast,
     forecast_series,
@@ -33,9 +33,10 @@ from dealstar.plans.forecasting import (
     publish_forecast,
     read_forecasts,
 )
+from dealstar.plans.warehouse import build_warehouse
 from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
-from dealstar.sources.staging import read_batch, read_staging, write_staging
+from dealstar.sources.staging import materialize, read_batch, read_staging, write_staging
 
 _ISO_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
@@ -49,6 +50,7 @@ TABLES = [
     "fact_deals",
     "bridge",
     "forecasts",
+    "batch_log",
 ]
 
 
@@ -68,7 +70,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _append(df: DataFrame, path: str) -> int:
     """Materialize new rows, then append them; returns how many were added."""
-    rows = df.checkpoint(eager=True)
+    rows = materialize(df, "new-rows")
     n = rows.count()
     if n:
         rows.write.mode("append").parquet(path)
@@ -144,9 +146,11 @@ def load_batch(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePat
             _read_or_empty(spark, paths, "dim_status"),
             _read_or_empty(spark, paths, "dim_organizations"),
             _read(spark, paths.fact_deals),
+            stored_dimensions=True,
         ),
         paths.fact_deals,
     )
+    batch_counts(batch).write.mode("append").parquet(paths.batch_log)
     facts, products = _read(spark, paths.fact_deals), _read(spark, paths.dim_products)
     added["bridge"] = (
         _append(W.new_bridge_rows(batch, facts, products, _read(spark, paths.bridge)), paths.bridge)
@@ -234,6 +238,7 @@ def run_requests(
     extract_files: DataFrame,
     deal_rows: DataFrame,
     warehouse_root: str,
+    include_batch: bool = False,
 ) -> DataFrame:
     """Apply run requests one at a time in request order; returns their outcomes.
 
@@ -252,7 +257,48 @@ def run_requests(
             continue
         workbook = f"{req.extract_folder}/deals_{req.requested_date}.xlsx"
         rows = deal_rows.where(F.col("source_file") == workbook)
-        run_day(spark, rows, req.run_date, paths)
+        run_day(spark, rows, req.run_date, paths, include_batch)
+    return outcomes
+
+
+def run_backlog(
+    spark: SparkSession,
+    requests: DataFrame,
+    extract_files: DataFrame,
+    deal_rows: DataFrame,
+    warehouse_root: str,
+    include_batch: bool = False,
+) -> DataFrame:
+    """Apply a whole list of run requests in one pass; returns their outcomes.
+
+    Every requested workbook is staged once and all its dates are loaded
+    together, in date order, into fresh tables. For requests in date order the
+    tables equal those of ``run_requests``, at the cost of one run instead of
+    one per request. Repeating it after a stop replaces what the stopped run
+    wrote. A bad date or missing workbook concerns its own request only.
+    """
+    paths = WarehousePaths(warehouse_root)
+    outcomes = materialize(request_outcomes(requests, extract_files, deal_rows), "outcomes")
+    wanted = outcomes.where("staged_rows is not null").join(requests, "request_id").select(
+        F.concat("extract_folder", F.lit("/deals_"), "requested_date", F.lit(".xlsx")).alias("source_file")
+    )
+    write_staging(stage_rows(deal_rows.join(wanted.distinct(), "source_file", "left_semi")), paths.staging)
+    staging = read_staging(spark, paths.staging)
+    built = build_warehouse(staging)
+    for name, table in {
+        "dim_owners": built.owners,
+        "dim_products": built.products,
+        "dim_organizations": built.organizations,
+        "dim_status": built.statuses,
+        "dim_date": built.calendar,
+        "fact_deals": built.facts,
+        "bridge": built.bridge,
+        "batch_log": batch_counts(staging),
+    }.items():
+        table.write.mode("overwrite").parquet(getattr(paths, name))
+    last = staging.agg(F.max("ingestion_date")).first()[0]
+    if last is not None:
+        refresh_forecast(spark, last, paths, include_batch)
     return outcomes
 
 
@@ -271,17 +317,3 @@ _FACT_DDL = (
     "Deal_Value decimal(18,2), Won_Time date, Deal_Created_Date date, Lost_Reason string, "
     "Organization_SK long, Owner_ID_FK long, Status_ID_FK long, Date_FK long, batch_date date"
 )
-
-
-def stored_table(spark: SparkSession, paths: WarehousePaths, name: str) -> DataFrame:
-    """A stored warehouse table with its published columns."""
-    columns = {
-        "dim_owners": schemas.DIM_OWNERS_COLUMNS,
-        "dim_products": schemas.DIM_PRODUCTS_COLUMNS,
-        "dim_organizations": schemas.DIM_ORGANIZATIONS_COLUMNS,
-        "dim_status": schemas.DIM_STATUS_COLUMNS,
-        "dim_date": schemas.DIM_DATE_COLUMNS,
-        "fact_deals": schemas.FACT_COLUMNS,
-        "bridge": schemas.BRIDGE_COLUMNS,
-    }[name]
-    return spark.read.parquet(getattr(paths, name)).select(*columns)

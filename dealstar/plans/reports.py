@@ -401,8 +401,3 @@ def owner_portfolio(current_state: DataFrame) -> DataFrame:
         _exact_sum("Deal_Value").alias("open_value"),
         F.min("first_batch").alias("oldest_open_batch"),
     )
-
-
-def fact_batches(wh: Warehouse) -> DataFrame:
-    """Facts with the batch that inserted them (``batch_date``)."""
-    return wh.facts.select("Deal_ID_SK_PK", "Deal_ID_NK", BATCH)

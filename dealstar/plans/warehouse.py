@@ -43,18 +43,18 @@ class Warehouse:
 def build_warehouse(staging: DataFrame) -> Warehouse:
     """All warehouse tables after loading every batch of ``staging`` in order."""
     spark = staging.sparkSession
-    owners = new_owner_rows(staging)
-    statuses = new_status_rows(staging)
-    organizations = new_organization_rows(staging)
-    products = new_product_rows(staging)
+    owners = materialize(new_owner_rows(staging), "owners")
+    statuses = materialize(new_status_rows(staging), "statuses")
+    organizations = materialize(new_organization_rows(staging), "organizations")
+    products = materialize(new_product_rows(staging), "products")
     last = staging.agg(F.max("ingestion_date")).first()[0]
     if last is None:
         calendar = calendar_rows(spark, "1900-01-01")
     else:
         calendar = calendar_rows(spark, last)
-    facts = new_fact_rows(staging, owners, statuses, organizations)
-    # The other tables are already materialized by their key numbering; the
-    # bridge is written once too, so reports over it don't re-explode lists.
+    facts = materialize(new_fact_rows(staging, owners, statuses, organizations), "facts")
+    # every table is written once: reports read the columns they need, and Spark
+    # broadcasts the dimensions whose files are small
     bridge = materialize(new_bridge_rows(staging, facts, products), "bridge")
     return Warehouse(
         staging=staging,

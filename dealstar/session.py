@@ -79,19 +79,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def spread_input(df):
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A small extract stored as one Parquet row group is read by a single task,
-    which would parse every cell on one core. Large inputs already have many
-    splits and are returned unchanged, so this never reshuffles big tables.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table, on any Hadoop-supported storage."""
     jvm = spark.sparkContext._jvm

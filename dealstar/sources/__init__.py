@@ -6,7 +6,6 @@ from dealstar.sources.extracts import (
     read_run_requests,
     rejected_rows,
     stage_rows,
-    workbook_folder,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "read_run_requests",
     "rejected_rows",
     "stage_rows",
-    "workbook_folder",
 ]

@@ -30,12 +30,6 @@ def read_run_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_REQUESTS).parquet(path)
 
 
-def workbook_folder(source_file: Column | str) -> Column:
-    """Folder part of a workbook path (everything before the last '/')."""
-    col = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(col, r"^(.*)/[^/]*$", 1)
-
-
 def _typed(df: DataFrame, name: str, dtype) -> Column:
     """The column if the extract has it, else a typed NULL (absent header column)."""
     if name in df.columns:

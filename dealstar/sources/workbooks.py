@@ -18,6 +18,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -184,7 +185,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, landed, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-            sheet, rows = decode_workbook(bytes(content))
+            try:
+                sheet, rows = decode_workbook(bytes(content))
+            except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error):
+                continue  # cut short, or not a workbook
             if not rows:
                 continue
             header = rows[0]

@@ -19,16 +19,14 @@ from dealstar.sources.extracts import rejected_rows, stage_rows
 
 
 def read_landing(
-    spark: SparkSession, folder: str, name_glob: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Decoded workbook rows as a stream over the files landing in ``folder``
-    (only names matching ``name_glob`` when given), oldest files first."""
+    """Decoded workbook rows as a stream over the files landing in ``path``, a
+    folder or a pattern, oldest files first."""
     reader = spark.readStream.schema(schemas.DEAL_ROWS).option("latestFirst", "false")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start_staging_stream(

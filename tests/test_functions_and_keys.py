@@ -93,3 +93,18 @@ def test_first_version_on_a_hot_key(spark):
         .select("k", F.col("ingestion_date").alias("first_batch"), "v")
     )
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_times_keep_their_hour_in_any_session_zone(spark):
+    from dealstar.functions.times import batch_date_of, parse_extract_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        made = spark.createDataFrame([("2026-03-08 02:30:00",), ("2025-02-30",), ("2025-02-03",)], "t string")
+        got = [r[0] for r in made.select(parse_extract_time("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2026-03-08 02:30:00", None, "2025-02-03 00:00:00"]
+    names = spark.createDataFrame([("a/deals_2025-01-02.xlsx",), ("a/deals_2025-01-02.xlsx\n",)], "f string")
+    assert [r[0] is not None for r in names.select(batch_date_of("f")).collect()] == [True, False]

@@ -110,3 +110,41 @@ def test_request_outcomes(spark, sf0001):
             assert o.outcome == "bad_date" and o.staged_rows is None
         else:
             assert o.outcome in ("missing_file", "loaded", "reloaded")
+
+
+def test_backdated_load_resolves_ids_that_are_stored(spark, small, scratch):
+    rows, books = small
+    paths = pipeline.WarehousePaths(os.path.join(scratch, "back"))
+    staged = stage_rows(rows)
+    first, last = staged.agg(F.min("ingestion_date"), F.max("ingestion_date")).first()
+    for day in (last, first):
+        pipeline.run_day(spark, rows.where(F.col("source_file").contains(f"deals_{day.isoformat()}")), day, paths)
+    facts, owners = (spark.read.parquet(getattr(paths, n)) for n in ("fact_deals", "dim_owners"))
+    late = facts.where(F.col("batch_date") == first)
+    assert late.count() > 0
+    known = {r.Owner_ID_NK for r in owners.collect()}
+    unresolved = late.where("Owner_ID_FK = -1").select(F.col("Deal_ID_NK").alias("Deal_ID"))
+    ids = staged.where(F.col("ingestion_date") == first).join(unresolved, "Deal_ID").select("Owner_Id").collect()
+    assert not {int(float(r.Owner_Id)) for r in ids if r.Owner_Id and r.Owner_Id.replace(".", "").isdigit()} & known
+    assert spark.read.parquet(paths.batch_log).count() == 2
+
+
+def test_backlog_leaves_the_tables_of_single_runs(spark, small, sf0001, scratch):
+    rows, books = small
+    files = common.extract_files(spark, sf0001)
+    made = [(i, b.rsplit("/", 1)[0], b[-15:-5], f"2026-01-0{i}") for i, b in enumerate(books[:3], 1)]
+    made += [(7, "drop/none", "2025-01-01", "2026-01-07"), (8, made[0][1], "2025/01/01", "2026-01-08")]
+    requests = spark.createDataFrame(made, "request_id long, extract_folder string, requested_date string, at string")
+    requests = requests.withColumn("requested_at", F.to_timestamp("at")).drop("at")
+    one, all_ = (pipeline.WarehousePaths(os.path.join(scratch, d)) for d in ("single", "backlog"))
+    pipeline.run_requests(spark, requests, files, rows, one.root)
+    for _ in range(2):
+        out = pipeline.run_backlog(spark, requests, files, rows, all_.root)
+    outcomes = {r.request_id: r.outcome for r in out.collect()}
+    assert (outcomes[1], outcomes[7], outcomes[8]) == ("loaded", "missing_file", "bad_date")
+    for name, cols in {
+        "fact_deals": ["Deal_ID_SK_PK", "Deal_ID_NK", "Owner_ID_FK", "Deal_Value"],
+        "dim_owners": ["Owner_ID_SK_PK", "Owner_ID_NK"],
+        "bridge": ["Deal_ID_FK", "Product_ID_FK"],
+    }.items():
+        assert table(spark, one, name, cols) == table(spark, all_, name, cols), name

@@ -39,13 +39,13 @@ def test_stream_revenue_matches_reference(spark, sf0001):
 
 def test_micro_batches_and_restart_change_nothing(spark, sf0001, landing, tmp_path):
     root = str(tmp_path)
-    rows = ingest.read_landing(spark, landing, name_glob="arrival_*.parquet", files_per_trigger=3)
+    rows = ingest.read_landing(spark, os.path.join(landing, "arrival_*.parquet"), files_per_trigger=3)
     state = os.path.join(root, "reports")
     ckpt = os.path.join(root, "ckpt")
     loads.start_won_revenue_stream(rows, state, ckpt, available_now=True).awaitTermination()
     first = sorted(tuple(r) for r in loads.daily_won_revenue(spark, state).collect())
     # A restart on the same checkpoint finds nothing new and counts nothing twice.
-    again = ingest.read_landing(spark, landing, name_glob="arrival_*.parquet", files_per_trigger=3)
+    again = ingest.read_landing(spark, os.path.join(landing, "arrival_*.parquet"), files_per_trigger=3)
     loads.start_won_revenue_stream(again, state, ckpt, available_now=True).awaitTermination()
     assert sorted(tuple(r) for r in loads.daily_won_revenue(spark, state).collect()) == first
     whole = sorted(tuple(r) for r in streams.stream_daily_won_revenue(spark, sf0001).collect())
@@ -53,7 +53,7 @@ def test_micro_batches_and_restart_change_nothing(spark, sf0001, landing, tmp_pa
 
 
 def test_stream_facts(spark, sf0001, landing, tmp_path):
-    rows = ingest.read_landing(spark, landing, name_glob="arrival_*.parquet", files_per_trigger=2)
+    rows = ingest.read_landing(spark, os.path.join(landing, "arrival_*.parquet"), files_per_trigger=2)
     root = str(tmp_path)
     loads.start_batch_stream(rows, loads.fact_batch(os.path.join(root, "t")), os.path.join(root, "c"),
                              available_now=True).awaitTermination()
@@ -73,3 +73,24 @@ def test_stream_facts(spark, sf0001, landing, tmp_path):
     cols = [c for c in schemas.FACT_COLUMNS if c != "Date_FK"]
     assert whole.columns == cols
     assert_same(whole.select(*content), sf0001, reference_sql.STREAM_FACT_CONTENT)
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, scratch):
+    """Large tables are folders; the jobs must not skip their part files."""
+    source = spark.read.parquet(os.path.join(sf0001, "deal_rows.parquet")).limit(300)
+    source.coalesce(1).write.parquet(os.path.join(scratch, "one", "deal_rows.parquet"))
+    source.repartition(5).write.parquet(os.path.join(scratch, "many", "deal_rows.parquet"))
+    for job in (streams.stream_ingest_extracts, streams.stream_daily_won_revenue, streams.stream_load_fact_deals):
+        one, many = (job(spark, os.path.join(scratch, d)) for d in ("one", "many"))
+        assert one.count() > 0
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty(), job.__name__
+
+
+def test_rows_that_land_later_reach_staging_and_facts(spark, sf0001, scratch):
+    rows = spark.read.parquet(os.path.join(sf0001, "deal_rows.parquet"))
+    path = os.path.join(scratch, "deal_rows.parquet")
+    rows.where("landed_at < '2025-01-01'").write.parquet(path)
+    before = warehouse.ingest_extracts(spark, scratch).count(), warehouse.load_fact_deals(spark, scratch).count()
+    rows.where("landed_at >= '2025-01-01'").write.mode("append").parquet(path)
+    after = warehouse.ingest_extracts(spark, scratch).count(), warehouse.load_fact_deals(spark, scratch).count()
+    assert after[0] > before[0] > 0 and after[1] > before[1] > 0
