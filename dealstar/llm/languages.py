@@ -41,7 +41,11 @@ for _first in (65, 97):
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.sqrt(ngram_counts(_LETTERS[data], offsets, DIMS, (1, 2, 3)))
+    letters = _LETTERS[data]
+    # accented Latin capitals: the second byte after 0xC3 is 32 below the small letter's
+    capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
+    letters[1:][capital] += 32
+    return np.sqrt(ngram_counts(letters, offsets, DIMS, (1, 2, 3)))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -125,7 +129,7 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    labelled = learn_from.where(lettered).select("doc_id", F.lower("text").alias("text"), "lang")
+    labelled = learn_from.where(lettered).select("doc_id", "text", "lang")
     sample = labelled_sample(labelled, "lang", PER_LANGUAGE).mapInArrow(
         _sampled, "lang string, counts binary, size long"
     )

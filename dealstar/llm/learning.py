@@ -78,3 +78,11 @@ def best_threshold(scores: np.ndarray, y: np.ndarray) -> float:
     return float((above + scores[order][k + 1]) / 2) if k + 1 < len(y) else float(above) - 1e-6
 
 
+
+
+def every_nth(y: np.ndarray, n: int) -> np.ndarray:
+    """True for every ``n``-th row of each label, so that both parts hold all labels."""
+    out = np.zeros(len(y), dtype=bool)
+    for label in np.unique(y):
+        out[np.flatnonzero(y == label)[::n]] = True
+    return out

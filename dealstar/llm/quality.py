@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.llm import words
-from dealstar.llm.learning import fit_logistic, labelled_sample, ngram_counts, sigmoid
+from dealstar.llm.learning import every_nth, fit_logistic, labelled_sample, ngram_counts, sigmoid
 from dealstar.session import ship_package
 
 PER_LABEL = 2000
@@ -64,10 +64,8 @@ class CoTrained:
     def __init__(self, views: list[np.ndarray], y: np.ndarray):
         """``y`` is 0 or 1, or -1 where a row has no label."""
         labelled = np.flatnonzero(y >= 0)
-        check = labelled[np.arange(len(labelled)) % 4 == 0]
-        if len(set(y[check].tolist())) < 2:
-            check = labelled
-        train = np.setdiff1d(labelled, check) if len(check) < len(labelled) else labelled
+        held = every_nth(y[labelled], 4)
+        check, train = labelled[held], labelled[~held]
         if len(set(y[train].tolist())) < 2:
             train = labelled
         known = [np.where(np.isin(np.arange(len(y)), train), y, -1) for _ in views]

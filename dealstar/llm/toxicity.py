@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.llm import words
-from dealstar.llm.learning import best_threshold, fit_logistic, labelled_sample, sigmoid
+from dealstar.llm.learning import best_threshold, every_nth, fit_logistic, labelled_sample, sigmoid
 from dealstar.session import ship_package
 
 PER_LABEL = 3000
@@ -141,13 +141,11 @@ class Calibrated:
     """A trained network, its calibration and the languages' thresholds."""
 
     def __init__(self, texts: list[np.ndarray], y: np.ndarray, languages: list[str | None]):
-        kept = np.arange(len(texts)) % 5 == 0
-        train = np.flatnonzero(~kept)
+        kept = every_nth(y, 5)
+        train = np.flatnonzero(~kept) if len(set(y[~kept].tolist())) == 2 else np.arange(len(y))
         self.net = Network([texts[i] for i in train], y[train])
         self.net.fit([texts[i] for i in train], y[train])
         kept = np.flatnonzero(kept)
-        if len(set(y[kept].tolist())) < 2:
-            kept = np.arange(len(texts))
         rows = np.concatenate([[0], np.cumsum([len(texts[i]) for i in kept])])
         z = self.net.margin(np.concatenate([texts[i] for i in kept]), rows)
         slope = max(0.05, fit_logistic(z[:, None], y[kept])[0])
