@@ -13,7 +13,8 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc
     """At most ``per_label`` rows of each non-null label, chosen by a hash of ``key``.
 
     Ids are ranked first, keeping only each task's best before the shuffle, and
-    texts are fetched for the chosen ids alone.
+    texts are fetched for the chosen ids alone. These are at most ``per_label``
+    for each label, so they are broadcast and no text is shuffled.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     chosen = (
@@ -22,7 +23,7 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_label)
     )
-    return rows.join(chosen.select(key).distinct(), key).where(F.col(label).isNotNull())
+    return rows.join(F.broadcast(chosen.select(key).distinct()), key).where(F.col(label).isNotNull())
 
 
 def held_out(key: str = "doc_id"):
