@@ -35,9 +35,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that a document is good, learned from two thirds of the labelled ones."""
     docs = read(spark, tables_dir, "documents")
-    labels = read(spark, tables_dir, "labels").select("doc_id", "quality")
-    learn_from = docs.where(~held_out()).join(labels, "doc_id", "left")
-    scored = quality.score_quality(docs.select("doc_id", "source", "lang", "text"), learn_from)
+    labels = read(spark, tables_dir, "labels")
+    scored = quality.score_quality(docs.select("doc_id", "source", "lang", "text"), docs.where(~held_out()), labels)
     return scored.select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
@@ -64,8 +63,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read(spark, tables_dir, "documents")
-    learn_from = docs.where(~held_out()).join(read(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "lang", "text"), learn_from)
+    labels = read(spark, tables_dir, "labels")
+    scored = toxicity.score_toxicity(docs.select("doc_id", "lang", "text"), docs.where(~held_out()), labels)
     return scored.select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "toxic_flag",

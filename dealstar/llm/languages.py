@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     ship_package(spark)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     labelled = learn_from.where(lettered).select("doc_id", "text", "lang")
-    sample = labelled_sample(labelled, "lang", PER_LANGUAGE).mapInArrow(
+    sample = labelled_sample(labelled, labelled, "lang", PER_LANGUAGE).mapInArrow(
         _sampled, "lang string, counts binary, size long"
     )
     held = sample.toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])

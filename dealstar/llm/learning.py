@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
-    """At most ``per_label`` rows of each non-null label, chosen by a hash of ``key``.
-
-    Ids are ranked first, keeping only each task's best before the shuffle, and
-    texts are fetched for the chosen ids alone. These are at most ``per_label``
-    for each label, so they are broadcast and no text is shuffled.
+def labelled_sample(
+    texts: DataFrame, labels: DataFrame, label: str, per_label: int, key: str = "doc_id"
+) -> DataFrame:
+    """``texts`` of at most ``per_label`` ids of each non-null label, chosen by a hash of ``key``.
+
+    ``labels`` has ``key`` and ``label``. Ids are ranked first, keeping only each
+    task's best before the shuffle, and texts are fetched for the chosen ids
+    alone. These are at most ``per_label`` for each label, so they are broadcast
+    and no text is shuffled. Texts that carry ``label`` themselves are matched on it too.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     chosen = (
-        rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
         .select(key, label)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_label)
     )
-    return rows.join(F.broadcast(chosen.select(key).distinct()), key).where(F.col(label).isNotNull())
+    on = [c for c in (key, label) if c in texts.columns]
+    return texts.join(F.broadcast(chosen.select(key, label).distinct()), on)
 
 
 def held_out(key: str = "doc_id"):

@@ -118,19 +118,22 @@ def _scored(model):
     return run
 
 
-def score_quality(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a document is good.
 
     ``docs`` needs ``text`` and may have ``source`` and ``lang``; ``learn_from``
-    needs the same, ``doc_id`` and ``quality`` (0, 1 or null for no label).
+    needs the same and ``doc_id``. ``labels`` has ``doc_id`` and ``quality`` (0
+    or 1); documents of ``learn_from`` without one there count as unlabelled.
     """
     spark = docs.sparkSession
     ship_package(spark)
     names = [c for c in ("source", "lang") if c in docs.columns]
+    texts = learn_from.select("doc_id", "text", *names)
     kind = F.when(F.col("quality").isin(0, 1), F.col("quality").cast("int")).otherwise(-1)
-    rows = learn_from.select("doc_id", kind.alias("quality"), "text", *names)
-    labelled = labelled_sample(rows.where("quality >= 0"), "quality", PER_LABEL)
-    others = labelled_sample(rows.where("quality < 0"), "quality", UNLABELLED)
+    kinds = texts.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id", "left")
+    kinds = kinds.select("doc_id", kind.alias("quality"))
+    labelled = labelled_sample(texts, kinds.where("quality >= 0"), "quality", PER_LABEL)
+    others = labelled_sample(texts, kinds.where("quality < 0"), "quality", UNLABELLED)
     sample = labelled.unionByName(others)
     held = sample.select("doc_id", "quality", metadata(sample).alias("metadata"), "text").mapInArrow(
         _sampled, "doc_id long, quality int, content binary, metadata array<double>"

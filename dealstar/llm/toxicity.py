@@ -186,17 +186,18 @@ def _scored(model):
     return run
 
 
-def score_toxicity(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``toxicity`` and ``toxic_flag``, the score held against the
     threshold of the row's language.
 
     ``docs`` needs ``text`` and may have ``lang``; ``learn_from`` needs
-    ``doc_id``, ``text``, ``lang`` and the label ``toxic`` (0 or 1).
+    ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
     """
     spark = docs.sparkSession
     ship_package(spark)
-    labelled = learn_from.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "lang", "text")
-    sample = labelled_sample(labelled.where("toxic in (0, 1)"), "toxic", PER_LABEL)
+    texts = learn_from.select("doc_id", "lang", "text")
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = labelled_sample(texts, known.join(texts.select("doc_id"), "doc_id", "left_semi"), "toxic", PER_LABEL)
     held = sample.select("doc_id", "toxic", "lang", "text").mapInArrow(
         _sampled, "doc_id long, toxic int, lang string, words binary"
     ).toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])

@@ -36,15 +36,15 @@ def test_classifiers_on_texts_they_did_not_learn(labelled, odd):
     learn, held = labelled.where("doc_id < 160"), labelled.where("doc_id >= 160")
     found = languages.identify_languages(held, learn).collect()
     assert [r for r in found if r.predicted_lang != r.lang or r.lang_rejected] == []
-    scored = toxicity.score_toxicity(held, learn).collect()
+    scored = toxicity.score_toxicity(held, learn, learn).collect()
     assert [r for r in scored if (r.toxicity >= toxicity.THRESHOLD) != r.toxic] == []
-    scored = quality.score_quality(held, learn).collect()
+    scored = quality.score_quality(held, learn, learn).collect()
     assert sum((r.quality_score > 0.5) == r.quality for r in scored) >= 0.95 * len(scored)
     und = [r for r in languages.identify_languages(odd, learn).collect() if r.predicted_lang == "und"]
     assert len(und) == 4 and all(r.lang_score == 0 and r.lang_rejected for r in und)
     for score, column in ((toxicity.score_toxicity, "toxicity"), (quality.score_quality, "quality_score")):
         for rows, n in ((learn, 5), (learn.limit(0), 5)):
-            got = score(odd, rows).collect()
+            got = score(odd, rows, rows).collect()
             assert len(got) == n and all(0 <= r[column] <= 1 for r in got)
 
 
