@@ -35,7 +35,11 @@ def start_staging_stream(
     """Start the staging and quarantine sinks; returns both running queries."""
     queries = []
     for df, path, name, parts in [
-        (stage_rows(rows), staging_path, "staging", ["ingestion_date"]),
+        # each task writes few dates, and a date with many workbooks still spreads over tasks
+        (
+            stage_rows(rows).repartitionByRange("ingestion_date", "source_file"),
+            staging_path, "staging", ["ingestion_date"],
+        ),
         (rejected_rows(rows), quarantine_path, "quarantine", []),
     ]:
         writer = (
