@@ -13,12 +13,13 @@ from dealstar.jobs.reports import (
     daily_won_series_per_owner,
     daily_won_series_per_region,
 )
-from dealstar.operators.forecast.backtest import model_backtest
+from dealstar.operators.forecast.backtest import first_success_regret, model_backtest
 from dealstar.operators.forecast.holt_winters import holt_winters_backtest, holt_winters_fixed
 from dealstar.operators.forecast.models import forecast_all, holt_winters_fitted, single_model
 from dealstar.operators.forecast.trend_weekday import trend_weekday
 from dealstar.operators.series import daily_series, won_history
 from dealstar.plans import forecasting
+from dealstar.sources.staging import materialize
 
 
 def _latest_batch(spark: SparkSession, tables_dir: str):
@@ -106,6 +107,11 @@ def model_selection_by_backtest(spark: SparkSession, tables_dir: str) -> DataFra
     return model_backtest(daily_won_series(spark, tables_dir))
 
 
+def forecast_per_region_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: each model's rolling-origin error, and what the first-success choice costs."""
+    return first_success_regret(materialize(daily_won_series_per_region(spark, tables_dir), "region-series"), "Region")
+
+
 def facts_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts plus the single -2 row holding the latest forecast, after refreshing it."""
     facts = common.warehouse(spark, tables_dir).facts

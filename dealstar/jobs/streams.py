@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.session import table_exists
@@ -49,7 +48,6 @@ def stream_load_fact_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(root, "checkpoint"), available_now=True,
     ).awaitTermination()
     facts = os.path.join(root, "tables", "facts")
-    cols = [c for c in schemas.FACT_COLUMNS if c != "Date_FK"]
     if not table_exists(spark, facts):
-        return spark.createDataFrame([], "Deal_ID_SK_PK long").limit(0)
-    return spark.read.parquet(facts).select(*cols).where(F.col("Deal_ID_SK_PK").isNotNull())
+        return spark.createDataFrame([], schemas.FACT_DDL)
+    return spark.read.parquet(facts).select(*schemas.FACT_COLUMNS)

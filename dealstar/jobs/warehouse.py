@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from dealstar import schemas
 from dealstar.jobs import common
 from dealstar.plans.audits import batch_counts, table_row_counts
+from dealstar.plans.backlog import load_backlog
 from dealstar.plans.pipeline import run_backlog
+from dealstar.plans.run_log import forecast_log
+from dealstar.sources.staging import materialize
 from dealstar.sources.workbooks import decode_workbooks
 
 
@@ -79,9 +82,33 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_forecast_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts added and forecast made by each daily run, beside the revenue then
+    recorded. Every run's forecast is kept in the ``run_forecasts`` table."""
+    log = materialize(
+        forecast_log(
+            common.run_requests(spark, tables_dir),
+            common.extract_files(spark, tables_dir),
+            common.deal_rows(spark, tables_dir),
+        ),
+        "forecast-log",
+    )
+    made = log.where(F.col("ds").isNotNull()).drop("new_facts", "actual")
+    made.write.mode("overwrite").parquet(os.path.join(common.output_folder(spark, tables_dir), "run_forecasts"))
+    return log
+
+
+def _backlog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = spark.read.parquet(common.table_path(tables_dir, "workbook_files"))
+    return files.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modificationTime"), "content")
+
+
+def load_workbook_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the undecoded workbook backlog into a warehouse of its own; per file, what it brought."""
+    root = os.path.join(common.output_folder(spark, tables_dir), "backlog")
+    return load_backlog(_backlog_files(spark, tables_dir), root)
+
+
 def decode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every readable workbook of the undecoded backlog, in the extracts' schema."""
-    files = spark.read.parquet(common.table_path(tables_dir, "workbook_files"))
-    return decode_workbooks(
-        files.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modificationTime"), "content")
-    )
+    return decode_workbooks(_backlog_files(spark, tables_dir))

@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 
 from dealstar.operators.forecast import numeric
 from dealstar.operators.forecast.holt_winters import MIN_DAYS
-from dealstar.operators.forecast.models import forecast_all, spread
+from dealstar.operators.forecast.models import first_success_forecast, forecast_all, spread
 from dealstar.operators.series import series_positions
 from dealstar.session import ship_package
 
 
-def origin_errors(series: DataFrame, keys: Sequence[str] = (), window: int = 28) -> DataFrame:
+def origin_errors(
+    series: DataFrame, keys: Sequence[str] = (), window: int = 28, models: Sequence[tuple] = numeric.MODELS
+) -> DataFrame:
     """Per series, origin and model: the next-day forecast from the prefix, the
     actual value and the absolute error (NULL with ``error`` set on failure)."""
     ship_package(series.sparkSession)
@@ -58,7 +60,7 @@ def origin_errors(series: DataFrame, keys: Sequence[str] = (), window: int = 28)
         train_ds, train_y = ds[:-1], y[:-1]
         base = {k: pdf[k].iloc[0] for k in keys}
         rows = []
-        for model, priority, fn in numeric.MODELS:
+        for model, priority, fn in models:
             try:
                 yhat, err = float(fn(train_ds, train_y, 1)[0]), None
             except (numeric.ForecastError, ArithmeticError, ValueError, np.linalg.LinAlgError) as exc:
@@ -94,3 +96,30 @@ def model_backtest(series: DataFrame, keys: Sequence[str] = (), window: int = 28
     return ranked.join(forecasts, [*keys, "model"], "left").select(
         *keys, "model", "priority", "origins", "mae", "selected", "ds", "yhat"
     )
+
+
+def first_success_regret(series: DataFrame, key: str, window: int = 28) -> DataFrame:
+    """What taking the first successful model costs each series.
+
+    Per series: its ``origins``, each model's mean absolute next-day error over
+    them (``mae_<model>``), the model that the first-success rule publishes
+    (``first_model``), the one with the least error (``best_model``, ties to the
+    higher priority) and the ``excess`` error of the first over the best. A
+    series too short for an origin has NULL errors. NULL is a series key too.
+    """
+    errors = origin_errors(series, [key], window, numeric.GRID_MODELS)
+    names = [name for name, _, _ in numeric.GRID_MODELS]
+    maes = [f"mae_{name}" for name in names]
+    measured = errors.groupBy(F.col(key).alias("_key")).agg(
+        F.countDistinct("origin").alias("origins"),
+        *[F.avg(F.when(F.col("model") == name, F.col("abs_error"))).alias(mae) for name, mae in zip(names, maes)],
+    )
+    first = first_success_forecast(series, [key]).select(key, F.col("model").alias("first_model"))
+    found = first.join(measured, first[key].eqNullSafe(measured["_key"]), "left")
+    least = F.least(*maes)
+    best = F.coalesce(*[F.when(F.col(mae) == least, name) for name, mae in zip(names, maes)])
+    chosen = F.coalesce(*[F.when(F.col("first_model") == name, F.col(mae)) for name, mae in zip(names, maes)])
+    return found.select(
+        key, F.coalesce("origins", F.lit(0).cast("long")).alias("origins"), *maes, "first_model",
+        best.alias("best_model"), (chosen - least).alias("excess"),
+    )

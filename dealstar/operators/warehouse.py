@@ -13,7 +13,7 @@ are never changed, and a batch loaded twice adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.functions import (
@@ -211,6 +211,12 @@ def _resolve_fk(
     )
 
 
+def created_date_key(created: Column, batch: Column) -> Column:
+    """Calendar key of a created date from 2020-01-01 up to its batch date, else -1."""
+    in_calendar = (created >= F.lit(CALENDAR_START).cast("date")) & (created <= batch)
+    return F.when(in_calendar, calendar_key(created)).otherwise(F.lit(-1).cast("long"))
+
+
 def new_fact_rows(
     staging: DataFrame,
     owners: DataFrame,
@@ -224,9 +230,8 @@ def new_fact_rows(
     A deal's fact is its first batch's row with the highest ``staging_raw_id``;
     later rows never change it (a deal first seen open keeps a NULL win time).
     Foreign keys resolve when the id entered its dimension by the deal's batch
-    (with ``stored_dimensions``, when it is in the dimension), else -1; ``Date_FK`` is the created date's calendar key when the date lies
-    between 2020-01-01 and the batch date, else -1. Rows without ``Deal_ID``
-    make no fact.
+    (with ``stored_dimensions``, when it is in the dimension), else -1;
+    ``Date_FK`` follows ``created_date_key``. Rows without ``Deal_ID`` make no fact.
     """
     deals = staging.where(F.col("Deal_ID").isNotNull())
     firsts = first_version(deals, ["Deal_ID"], FACT_PAYLOAD, first_batch_col=BATCH)
@@ -251,11 +256,7 @@ def new_fact_rows(
     )
     fresh = _resolve_fk(fresh, owners, "_own", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK", stored_dimensions)
     fresh = _resolve_fk(fresh, statuses, "_sta", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK", stored_dimensions)
-    created = F.col("Deal_Created_Date")
-    in_calendar = (created >= F.lit(CALENDAR_START).cast("date")) & (created <= F.col(BATCH))
-    fresh = fresh.withColumn(
-        "Date_FK", F.when(in_calendar, calendar_key(created)).otherwise(F.lit(-1).cast("long"))
-    )
+    fresh = fresh.withColumn("Date_FK", created_date_key(F.col("Deal_Created_Date"), F.col(BATCH)))
     keyed = dense_keys(
         fresh, [BATCH, "Deal_ID_NK"], "Deal_ID_SK_PK", start=max_key(existing, "Deal_ID_SK_PK")
     )

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealstar import schemas
 from dealstar.operators import warehouse as W
 from dealstar.plans.audits import batch_counts
 from dealstar.plans.forecasting import (
@@ -33,7 +34,7 @@ from dealstar.plans.forecasting import (
     publish_forecast,
     read_forecasts,
 )
-from dealstar.plans.warehouse import build_warehouse
+from dealstar.plans.warehouse import Warehouse, build_warehouse
 from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
 from dealstar.sources.staging import materialize, read_batch, read_staging, write_staging
@@ -261,6 +262,24 @@ def run_requests(
     return outcomes
 
 
+def write_warehouse(staging: DataFrame, paths: WarehousePaths) -> Warehouse:
+    """Build every warehouse table from all batches of ``staging`` and write them,
+    with the batch log, in place of earlier ones."""
+    built = build_warehouse(staging)
+    for name, table in {
+        "dim_owners": built.owners,
+        "dim_products": built.products,
+        "dim_organizations": built.organizations,
+        "dim_status": built.statuses,
+        "dim_date": built.calendar,
+        "fact_deals": built.facts,
+        "bridge": built.bridge,
+        "batch_log": batch_counts(staging),
+    }.items():
+        table.write.mode("overwrite").parquet(getattr(paths, name))
+    return built
+
+
 def run_backlog(
     spark: SparkSession,
     requests: DataFrame,
@@ -284,18 +303,7 @@ def run_backlog(
     )
     write_staging(stage_rows(deal_rows.join(wanted.distinct(), "source_file", "left_semi")), paths.staging)
     staging = read_staging(spark, paths.staging)
-    built = build_warehouse(staging)
-    for name, table in {
-        "dim_owners": built.owners,
-        "dim_products": built.products,
-        "dim_organizations": built.organizations,
-        "dim_status": built.statuses,
-        "dim_date": built.calendar,
-        "fact_deals": built.facts,
-        "bridge": built.bridge,
-        "batch_log": batch_counts(staging),
-    }.items():
-        table.write.mode("overwrite").parquet(getattr(paths, name))
+    write_warehouse(staging, paths)
     last = staging.agg(F.max("ingestion_date")).first()[0]
     if last is not None:
         refresh_forecast(spark, last, paths, include_batch)
@@ -307,13 +315,6 @@ def published_facts(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
     the latest forecast (NULL prediction columns before the first forecast)."""
     facts = _read(spark, paths.fact_deals)
     if facts is None:
-        facts = spark.createDataFrame([], _FACT_DDL)
+        facts = spark.createDataFrame([], f"{schemas.FACT_DDL}, batch_date date")
     latest = latest_forecast(read_forecasts(spark, paths.forecasts))
     return facts_with_forecast(spark, facts, latest)
-
-
-_FACT_DDL = (
-    "Deal_ID_SK_PK long, Deal_ID_NK long, Product_Amount decimal(18,2), Product_Quantity long, "
-    "Deal_Value decimal(18,2), Won_Time date, Deal_Created_Date date, Lost_Reason string, "
-    "Organization_SK long, Owner_ID_FK long, Status_ID_FK long, Date_FK long, batch_date date"
-)

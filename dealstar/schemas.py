@@ -142,6 +142,11 @@ FACT_COLUMNS = [
     "Status_ID_FK",
     "Date_FK",
 ]
+FACT_DDL = (
+    "Deal_ID_SK_PK long, Deal_ID_NK long, Product_Amount decimal(18,2), Product_Quantity long, "
+    "Deal_Value decimal(18,2), Won_Time date, Deal_Created_Date date, Lost_Reason string, "
+    "Organization_SK long, Owner_ID_FK long, Status_ID_FK long, Date_FK long"
+)
 BRIDGE_COLUMNS = ["Deal_ID_FK", "Product_ID_FK"]
 
 PREDICTION_FIELDS = [

@@ -181,6 +181,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Data rows of each file, after a row 0 that says the file could be read."""
     wanted = {c.lower(): c for c in schemas.WORKBOOK_COLUMNS}
     for batch in batches:
         out = []
@@ -189,6 +190,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sheet, rows = decode_workbook(bytes(content))
             except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error):
                 continue  # cut short, or not a workbook
+            about = {"source_file": path, "landed_at": landed, "sheet_name": sheet}
+            out.append({**about, "file_row": 0, **dict.fromkeys(schemas.WORKBOOK_COLUMNS)})
             if not rows:
                 continue
             header = rows[0]
@@ -200,7 +203,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for n, row in enumerate(rows[1:], start=1):
                 if not any(v not in (None, "") for v in row):
                     continue
-                rec = {"source_file": path, "landed_at": landed, "sheet_name": sheet, "file_row": n}
+                rec = {**about, "file_row": n}
                 for col in schemas.WORKBOOK_COLUMNS:
                     i = positions.get(col)
                     rec[col] = row[i] if i is not None and i < len(row) else None
@@ -223,8 +226,9 @@ def _whole(text) -> F.Column:
     return F.when(text.rlike(r"^-?[0-9]+(\.0*)?$"), F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("long"))
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decoded workbook rows in the extract schema (``deal_rows``), typed in Spark."""
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decoded workbook rows as in ``decode_workbooks``, and for every readable
+    file one row with ``file_row`` 0 and no cells."""
     ship_package(files.sparkSession)
     text = files.select("path", "modificationTime", "content").mapInPandas(_decode_batches, DECODED)
     typed = {
@@ -241,3 +245,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         "file_row",
         *[typed.get(c, F.col(c)).alias(c) for c in schemas.WORKBOOK_COLUMNS],
     )
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decoded workbook rows in the extract schema (``deal_rows``), typed in Spark."""
+    return decode_files(files).where("file_row > 0")

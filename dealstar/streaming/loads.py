@@ -170,6 +170,7 @@ def fact_batch(root: str):
             F.coalesce("_org_sk", F.lit(-1).cast("long")).alias("Organization_SK"),
             F.coalesce("_own_sk", F.lit(-1).cast("long")).alias("Owner_ID_FK"),
             F.coalesce("_sta_sk", F.lit(-1).cast("long")).alias("Status_ID_FK"),
+            W.created_date_key(F.to_date("Deal_Created_Date"), F.col("batch_date")).alias("Date_FK"),
         )
         _write_batch(out, paths["facts"], batch_id)
 

@@ -9,6 +9,7 @@ import pytest
 
 from dealstar.operators.forecast import holt_winters as hw
 from dealstar.operators.forecast import numeric
+from dealstar.operators.forecast.backtest import first_success_regret
 from dealstar.operators.forecast.holt_winters import holt_winters_backtest, holt_winters_fixed
 from dealstar.operators.forecast.models import first_success, forecast_all, holt_winters_fitted
 from dealstar.operators.forecast.trend_weekday import trend_weekday
@@ -208,3 +209,19 @@ def test_first_success_forecast_equals_choice_over_all_models(spark, values):
     lazy = sorted(tuple(r) for r in first_success_forecast(df, horizon=2).collect())
     full = sorted(tuple(r) for r in first_success(forecast_all(df, horizon=2)).collect())
     assert lazy == full
+
+
+def test_first_success_regret_counts_each_series_alone(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=k) for k in range(17)]
+    made = [("EU", d, 10.0 + k % 7) for k, d in enumerate(days)] + [(None, days[0], 5.0)]
+    rows = {r.Region: r for r in first_success_regret(spark.createDataFrame(made, "Region string, ds date, y double"), "Region").collect()}
+    eu = rows["EU"]
+    assert (eu.origins, eu.first_model) == (3, "trend_seasonal")
+    y = [v for _, _, v in made[:17]]
+    for name, _, model in numeric.GRID_MODELS:
+        errors = [abs(float(model(days[:o], np.array(y[:o]))[0]) - y[o]) for o in (14, 15, 16)]
+        assert eu[f"mae_{name}"] == pytest.approx(sum(errors) / 3, abs=1e-9)
+    best = min(eu.mae_trend_seasonal, eu.mae_holt_winters, eu.mae_boosted_trees)
+    assert eu[f"mae_{eu.best_model}"] == best and eu.excess == eu.mae_trend_seasonal - best
+    alone = rows[None]
+    assert (alone.origins, alone.first_model, alone.best_model, alone.excess) == (0, "boosted_trees", None, None)

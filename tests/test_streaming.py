@@ -67,11 +67,10 @@ def test_stream_facts(spark, sf0001, landing, tmp_path):
         owners.withColumnRenamed("Owner_ID_SK_PK", "Owner_ID_FK"), "Owner_ID_FK", "left_anti")
     assert dangling.count() == 0
     content = ["Deal_ID_NK", "Product_Amount", "Product_Quantity", "Deal_Value", "Won_Time",
-               "Deal_Created_Date", "Lost_Reason"]
+               "Deal_Created_Date", "Lost_Reason", "Date_FK"]
     assert_same(facts.select(*content), sf0001, reference_sql.STREAM_FACT_CONTENT)
     whole = streams.stream_load_fact_deals(spark, sf0001)
-    cols = [c for c in schemas.FACT_COLUMNS if c != "Date_FK"]
-    assert whole.columns == cols
+    assert whole.columns == schemas.FACT_COLUMNS
     assert_same(whole.select(*content), sf0001, reference_sql.STREAM_FACT_CONTENT)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
+from dealstar.plans.backlog import load_backlog
 from dealstar.sources.workbooks import decode_workbooks, read_workbook_files, serial_to_text
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -81,3 +82,31 @@ def test_decode_workbooks(spark, scratch):
     assert second.Owner is None and second.Deal_Value == 99.0
     assert third.Deal_Created_Date == "2025-01-01 00:00:00" and third.Owner_Id == "5001.0"
     assert third.Won_Time is None and third.source_file.endswith("deals_2025-01-02.xlsx")
+
+
+def test_backlog_load_accounts_for_every_file(spark, scratch):
+    """Made-up files: two good ones that share a deal, one empty, one badly named, one damaged."""
+    folder = os.path.join(scratch, "drop")
+    os.makedirs(folder)
+    head = [("A1", "Deal_ID", "inlineStr"), ("B1", "Won_Time", "inlineStr"), ("C1", "Deal_Value", "inlineStr")]
+    row = [("A2", "1"), ("B2", "2023-01-01", "inlineStr"), ("C2", "10.5")]
+    other = [("A3", "2"), ("C3", "7")]
+    write_xlsx(os.path.join(folder, "deals_2023-01-02.xlsx"), [head, row, other])
+    write_xlsx(os.path.join(folder, "deals_2023-01-03.xlsx"), [head, row])
+    write_xlsx(os.path.join(folder, "deals_2023-01-04.xlsx"), [head])
+    write_xlsx(os.path.join(folder, "Deals_2023-01-05.xlsx"), [head, row])
+    with open(os.path.join(folder, "deals_2023-01-06.xlsx"), "wb") as f:
+        f.write(b"PK damaged on purpose")
+    root = os.path.join(scratch, "warehouse")
+    for _ in range(2):  # loading again adds nothing
+        report = load_backlog(read_workbook_files(spark, folder), root).collect()
+        got = {r.source_file[-15:-5]: (r.outcome, r.staged_rows, r.new_facts, float(r.won_value)) for r in report}
+        assert got == {
+            "2023-01-02": ("loaded", 2, 2, 10.5),
+            "2023-01-03": ("loaded", 1, 0, 0.0),
+            "2023-01-04": ("empty", 0, 0, 0.0),
+            "2023-01-05": ("bad_name", 0, 0, 0.0),
+            "2023-01-06": ("unreadable", 0, 0, 0.0),
+        }
+        assert spark.read.parquet(os.path.join(root, "fact_deals")).count() == 2
+        assert spark.read.parquet(os.path.join(root, "set_aside")).count() == 2
