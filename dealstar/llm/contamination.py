@@ -93,15 +93,24 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
         "items",
     )
     seeds = listed.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct()
-    seeds = materialize(seeds.coalesce(1), "seeds")
+    seeds = materialize(seeds, "seeds")
     # one row per word, hashed and looked up in the same pass; Spark broadcasts the
-    # items' shingles if their file is small and joins by shuffle if not
+    # items' shingles if their file is small and joins by shuffle if not, so the rows
+    # that meet them hold no text
     words = docs.select("doc_id", ROW_HASH, _words("text").alias("words"))
     placed = words.select("*", F.posexplode("words").alias("pos", "word")).where(F.col("pos") + SHINGLE <= F.size("words"))
-    met = placed.withColumn("shingle", _shingle(F.col("words"), F.col("pos"))).join(seeds, "shingle")
+    placed = placed.select("doc_id", ROW_HASH, "pos", _shingle(F.col("words"), F.col("pos")).alias("shingle"))
     first = F.greatest(F.lit(0), F.col("pos") - F.col("at"))
+    places = placed.join(seeds, "shingle").groupBy("doc_id", ROW_HASH).agg(
+        F.collect_set(F.struct(first.alias("first_word"), "n_words")).alias("places")
+    )
+    places = materialize(places, "places")
+    held = docs.alias("t").join(places.alias("p"), same_row("t", "p")).select(
+        "t.doc_id", f"t.{ROW_HASH}", _words("t.text").alias("words"), "places"
+    )
     windows = (
-        met.select("doc_id", ROW_HASH, first.alias("first_word"), "n_words", F.slice("words", first + 1, F.col("n_words")).alias("words"))
+        held.select("doc_id", ROW_HASH, "words", F.inline("places"))
+        .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("n_words")))
         .groupBy("doc_id", ROW_HASH, "first_word", "n_words")
         .agg(F.first("words").alias("words"))
     )

@@ -113,3 +113,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs).count() == shares.where("size > 0").agg(F.sum("mix_copies")).first()[0] + shares.where("size = 0").agg(
         F.sum("mix_copies")).first()[0]
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_benchmark_search_without_broadcast(spark):
+    """Long lists of items are joined by shuffle, with the same result."""
+    item = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "x y z " * 5000 + item), (2, "x y z " * 5000), (1, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted((r.doc_id, r.first_word, r.similarity) for r in contamination.contaminated(docs, items).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(1, 0, 1.0), (1, 15000, 1.0)]
