@@ -6,8 +6,13 @@ window's least line hash is its fingerprint. Equal windows have equal
 fingerprints, so windows whose fingerprint occurs nowhere else are done with
 at once. The others are compared as a whole: a window that occurs earlier, in
 the order of document and line, is a repeat. Repeated windows that touch or
-overlap join into runs that reach as far as the text agrees, and all but the
-first occurrence of a run are deleted. Blank lines inside a run go with it.
+overlap join into runs, and all but the first occurrence of a run are deleted.
+Blank lines inside a run go with it.
+
+Windows are laid both ways: forwards from each line and backwards from each
+line. Every line of a repeat with ``min_words`` words then lies in a repeated
+window, so runs reach in both directions as far as the text agrees with any
+earlier occurrence, short lines at their ends included.
 
 Rows: null and blank texts are unchanged. Rows equal in id and text are one
 document and are treated alike; a null id sorts first. Other columns stay.
@@ -40,17 +45,27 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         "doc_id", ROW_HASH, F.col("lines.at").alias("ats"), F.col("lines.hash").alias("hashes"),
         F.col("lines.words").alias("counts"),
     )
-    rows = rows.select("*", F.posexplode("ats").alias("i", "first"))
+    rows = rows.select("*", F.posexplode("ats").alias("i", "at"))
     # every line has a word, so a window spans min_words lines at most
-    held, more = F.lit(0), F.lit(None).cast("int")
-    reach = []
+    ahead, back = F.lit(0), F.lit(0)
+    forwards, backwards = [], []
     for k in range(min_words):
-        held = held + F.coalesce(F.get("counts", F.col("i") + k), F.lit(0))
-        reach.append(F.when((held >= min_words) & (F.col("i") + k < F.size("counts")), k + 1))
-    rows = rows.withColumn("n", F.coalesce(*reach, more)).where("n is not null")
-    own = F.slice("hashes", F.col("i") + 1, F.col("n"))
+        ahead = ahead + F.coalesce(F.get("counts", F.col("i") + k), F.lit(0))
+        forwards.append(F.when((ahead >= min_words) & (F.col("i") + k < F.size("counts")), k + 1))
+        back = back + F.coalesce(F.get("counts", F.col("i") - k), F.lit(0))
+        # without its last line still long enough: no window forwards ends here
+        longer = back - F.get("counts", "i") >= min_words
+        backwards.append(F.when(back >= min_words, F.when(longer, k + 1).otherwise(0)))
+    spans = F.array(
+        F.struct(F.col("i").alias("start"), F.coalesce(*forwards, F.lit(0)).alias("n")),
+        F.struct((F.col("i") - F.col("m") + 1).alias("start"), F.col("m").alias("n")),
+    )
+    rows = rows.withColumn("m", F.coalesce(*backwards, F.lit(0)))
+    rows = rows.withColumn("span", F.explode(F.filter(spans, lambda x: x["n"] > 0)))
+    start, n = F.col("span.start"), F.col("span.n")
+    own = F.slice("hashes", start + 1, n)
     return rows.select(
-        "doc_id", ROW_HASH, "first", F.get("ats", F.col("i") + F.col("n") - 1).alias("last"),
+        "doc_id", ROW_HASH, F.get("ats", start).alias("first"), F.get("ats", start + n - 1).alias("last"),
         F.array_min(own).alias("fingerprint"), F.xxhash64(own).alias("content"),
     )
 

@@ -72,6 +72,41 @@ def test_later_runs_of_lines_go_and_the_first_stays(spark, odd):
     assert repeated_lines.remove_repeated_lines(odd).where("text is null").count() == 2
 
 
+def test_repeats_reach_over_short_lines_at_both_ends(spark):
+    long = "one two three four five"
+    rows = [
+        (1, f"a b\n{long}\nc d"), (2, f"a b\n{long}\nc d"), (3, f"x\n{long}\ny\nz\nsix seven eight nine ten"),
+        (4, f"new start of this text\nx\n{long}\ny\nz\nanother end of this text"), (5, f"q\n{long}\nc d\nr"),
+    ]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == {
+        1: (rows[0][1], 0),
+        2: ("", 3),
+        3: ("x\ny\nz\nsix seven eight nine ten", 1),
+        4: ("new start of this text\nanother end of this text", 4),
+        5: ("q\nr", 2),
+    }
+
+
+def test_repeated_lines_agree_with_brute_force(spark):
+    """A line goes if any run of lines around it with enough words occurs earlier."""
+    rng = random.Random(3)
+    pool = ["a", "b c", "d e f", "g h i j", "k l m n o", "p q r s t u"]
+    texts = [[rng.choice(pool) for _ in range(rng.randrange(1, 9))] for _ in range(60)]
+    seen, expected = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if len(" ".join(run).split()) >= repeated_lines.MIN_WORDS:
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == expected
+
+
 def test_benchmark_items_exact_and_edited(spark, odd):
     item = " ".join(f"word{i}" for i in range(60))
     edited = item.replace("word30", "other").replace(" ", "  ").upper()
