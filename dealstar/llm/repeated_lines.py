@@ -15,7 +15,8 @@ window, so runs reach in both directions as far as the text agrees with any
 earlier occurrence, short lines at their ends included.
 
 Rows: null and blank texts are unchanged. Rows equal in id and text are one
-document and are treated alike; a null id sorts first. Other columns stay.
+document and are treated alike; a null id sorts first. Different texts with one
+id, or without any, are ordered by a hash of the text. Other columns stay.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, the row's hash and ``runs``, its repeated runs as first and last line."""
     windows = materialize(_windows(docs, min_words), "windows")
-    place = F.struct("doc_id", "first")
+    place = F.struct("doc_id", ROW_HASH, "first")
     again = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
     known = windows.join(again.select("fingerprint"), "fingerprint", "left_semi")
     firsts = known.groupBy("fingerprint", "content").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")

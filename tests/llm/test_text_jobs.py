@@ -88,6 +88,14 @@ def test_repeats_reach_over_short_lines_at_both_ends(spark):
     }
 
 
+def test_repeats_in_different_texts_of_one_id(spark):
+    passage = "one two three four five"
+    rows = [(i, f"{passage}\n{end}") for i in (7, None) for end in ("a", "b", "c")]
+    for doc_id in (7, None):
+        docs = spark.createDataFrame([r for r in rows if r[0] == doc_id], "doc_id long, text string")
+        assert sorted(r.removed_lines for r in repeated_lines.remove_repeated_lines(docs).collect()) == [0, 1, 1]
+
+
 def test_repeated_lines_agree_with_brute_force(spark):
     """A line goes if any run of lines around it with enough words occurs earlier."""
     rng = random.Random(3)
