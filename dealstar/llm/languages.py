@@ -3,7 +3,9 @@
 A text is a normalised TF-IDF vector of hashed letter n-grams. Each language
 has a few spherical k-means centroids; the closest by cosine names the
 language, and texts further from it than any learned text of about their
-length are rejected.
+length are rejected. Where few learned texts have that length, the ``NEAREST``
+in length count. Shorter texts lie further off, so beginnings of learned texts
+stand in for lengths below the shortest one.
 
 The classifier is fitted on at most ``PER_LANGUAGE`` labelled texts of each
 language and scores whole texts.
@@ -32,6 +34,8 @@ DIMS = 2048
 CENTROIDS = 4
 #: Cosine that a text may fall below the farthest learned one of its length.
 SLACK = 0.1
+#: Learned texts that such a limit rests on at least.
+NEAREST = 20
 
 #: Letters keep their bytes; everything else in ASCII becomes a space.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -56,8 +60,20 @@ def _length_class(offsets: np.ndarray) -> np.ndarray:
     return np.log2(np.diff(offsets) + 1).astype(int)
 
 
+def _beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first bytes of about every fourth text, 2 to 128 as its length has it; the others are empty."""
+    sizes = np.diff(offsets)
+    taken = np.minimum(sizes, np.where(sizes % 4 == 0, 2 << (sizes // 4 % 7), 0))
+    at = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
+    return data[at < np.repeat(taken, sizes)], np.append(0, np.cumsum(taken))
+
+
 class Centroids:
-    def __init__(self, languages: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+    def __init__(self, languages: np.ndarray, counts: np.ndarray, lengths: np.ndarray, whole: np.ndarray):
+        """Rows that aren't ``whole`` are beginnings; they only set limits for short texts."""
+        short = ~whole & (lengths < lengths[whole].min())
+        beginnings, sizes = counts[short], np.concatenate([lengths[whole], lengths[short]])
+        languages, counts = languages[whole], counts[whole]
         self.names = sorted(set(languages.tolist()))
         self.weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
         points = _unit(counts * self.weights)
@@ -73,11 +89,13 @@ class Centroids:
             self.centers.append(centers)
             self.owners += [k] * len(centers)
         self.centers = np.concatenate(self.centers)
+        points = np.concatenate([points, _unit(beginnings * self.weights)])
         best = (points @ self.centers.T).max(1)
         self.floor = np.zeros(64)
         for size in range(64):
-            about = best[np.abs(lengths - size) <= 1]
-            self.floor[size] = max(0.0, about.min() - SLACK) if len(about) else 0.0
+            apart = np.abs(sizes - size)
+            reach = max(1, np.sort(apart)[:NEAREST][-1])
+            self.floor[size] = max(0.0, best[apart <= reach].min() - SLACK)
 
     def predict(self, counts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language number, cosine and whether it is too far, for each text."""
@@ -90,15 +108,19 @@ class Centroids:
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece, data, offsets in words.pieces(batch):
-            held = _features(data, offsets).astype(np.float16)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column(piece.schema.get_field_index("lang")),
-                    pa.array([x.tobytes() for x in held], pa.binary()),
-                    pa.array(_length_class(offsets)),
-                ],
-                names=["lang", "counts", "size"],
-            )
+            names = piece.column(piece.schema.get_field_index("lang"))
+            for whole, (part, ends) in ((True, (data, offsets)), (False, _beginnings(data, offsets))):
+                held = _features(part, ends).astype(np.float16)
+                rows = pa.RecordBatch.from_arrays(
+                    [
+                        names,
+                        pa.array([x.tobytes() for x in held], pa.binary()),
+                        pa.array(_length_class(ends)),
+                        pa.array(np.full(len(held), whole)),
+                    ],
+                    names=["lang", "counts", "size", "whole"],
+                )
+                yield rows if whole else rows.filter(pa.array(np.diff(ends) > 0))
 
 
 def _predict(model):
@@ -131,13 +153,16 @@ def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     labelled = learn_from.where(lettered).select("doc_id", "text", "lang")
     sample = labelled_sample(labelled, labelled, "lang", PER_LANGUAGE).mapInArrow(
-        _sampled, "lang string, counts binary, size long"
+        _sampled, "lang string, counts binary, size long, whole boolean"
     )
     held = sample.toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
     model = None
     if held.num_rows:
         counts = np.stack([np.frombuffer(x.as_py(), np.float16) for x in held.column("counts")]).astype(np.float32)
-        model = Centroids(np.array(held.column("lang").to_pylist()), counts, held.column("size").to_numpy())
+        model = Centroids(
+            np.array(held.column("lang").to_pylist()), counts, held.column("size").to_numpy(),
+            held.column("whole").to_numpy(),
+        )
     rows = docs.withColumn("has_letter", lettered)
     added = "predicted_lang string, lang_score double, lang_rejected boolean"
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -48,6 +48,15 @@ def test_classifiers_on_texts_they_did_not_learn(labelled, odd):
             assert len(got) == n and all(0 <= r[column] <= 1 for r in got)
 
 
+def test_languages_of_lengths_not_learned(spark, labelled):
+    """Made-up texts far longer and shorter than all learned ones."""
+    unlearned, learned = "съешь ещё этих мягких французских булок ", " ".join(EN) + " "
+    texts = [unlearned * 4, unlearned * 3000, unlearned * 30_000, learned * 3000, learned * 30_000, "many other words", "the dog"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_rejected for r in languages.identify_languages(docs, labelled).collect()}
+    assert [got[i] for i in range(len(texts))] == [True] * 3 + [False] * 4
+
+
 def test_license_places_and_edits(spark, odd):
     texts = ["The MIT-License, mit license.", "General Public License; general public", None, "mit\n\nlicense version",
              "Licensed under the Apache License, Version 2.0"]
