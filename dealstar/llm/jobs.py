@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.llm import (
+    collocations,
     contamination,
     languages,
     licenses,
@@ -107,3 +108,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, with their best place and similarity."""
     return contamination.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
