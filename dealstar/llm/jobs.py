@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealstar.llm import (
     collocations,
     contamination,
+    language_model,
     languages,
     licenses,
     mixing,
@@ -113,3 +114,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned from four fifths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = language_model.score_texts(docs, docs.where(~held))
+    return scored.select("doc_id", held.alias("held_out"), *language_model.RESULTS)
