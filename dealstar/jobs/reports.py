@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from dealstar.operators.keys import dense_keys
 from dealstar.operators.series import daily_series, won_history as won_rows
 from dealstar.plans import audits, reports
 from dealstar.plans import history
-from dealstar.plans.current_state import current_deal_state
-from dealstar.sources.staging import materialize
+from dealstar.plans.current_state import current_deal_state, merge_into
 from dealstar.plans.parity import as_written_daily_series
 
 
@@ -137,8 +138,11 @@ def cumulative_won_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_deal_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per deal, as merging every batch in date order leaves it."""
-    return current_deal_state(common.staging(spark, tables_dir)).select(
+    """One current row per deal: every batch merged in date order into the stored
+    ``deal_state`` table beside staging."""
+    paths = common.staged_tables(spark, tables_dir)
+    state = merge_into(common.staging(spark, tables_dir), os.path.join(paths.root, "deal_state"))
+    return state.select(
         "Deal_ID",
         "ingestion_date",
         "Status_ID",
@@ -160,8 +164,10 @@ def extract_file_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows that can't load cleanly, written beside staging, with every reason."""
-    return materialize(audits.quarantine(common.deal_rows(spark, tables_dir)), "quarantine")
+    """Rows that can't load cleanly, with every reason; written as ``quarantine`` beside staging."""
+    path = os.path.join(common.staged_tables(spark, tables_dir).root, "quarantine")
+    audits.quarantine(common.deal_rows(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from dealstar import schemas
 from dealstar.jobs import common
 from dealstar.plans.audits import batch_counts, table_row_counts
 from dealstar.plans.backlog import load_backlog
-from dealstar.plans.pipeline import run_backlog
+from dealstar.plans.forecasting import read_forecasts
+from dealstar.plans.pipeline import load_batch, stored_facts, stored_runs, write_warehouse
 from dealstar.plans.run_log import forecast_log
 from dealstar.sources.staging import materialize
 from dealstar.sources.workbooks import decode_workbooks
@@ -50,7 +51,10 @@ def load_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_fact_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal facts after all batches."""
+    """Deal facts after all batches; each batch's row in the load log says how many
+    staging rows it had."""
+    paths = common.staged_tables(spark, tables_dir)
+    batch_counts(common.staging(spark, tables_dir)).write.mode("overwrite").parquet(paths.batch_log)
     return common.warehouse(spark, tables_dir).facts.select(*schemas.FACT_COLUMNS)
 
 
@@ -70,32 +74,45 @@ def staging_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all run requests: stage their workbooks, load the warehouse and write
-    the forecast. Returns each request's outcome: bad date, missing file, loaded
-    or reloaded, with the workbook's staged rows."""
-    return run_backlog(
-        spark,
-        common.run_requests(spark, tables_dir),
-        common.extract_files(spark, tables_dir),
-        common.deal_rows(spark, tables_dir),
-        os.path.join(common.output_folder(spark, tables_dir), "daily-run"),
-    )
+    """Apply all run requests in the order they were made: stage each workbook, load
+    the warehouse and store a forecast. Returns each request's outcome: bad date,
+    missing file, loaded or reloaded, with the workbook's staged rows."""
+    return common.requested_runs(spark, tables_dir)[1]
+
+
+def daily_run_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deal facts that the run requests leave, each with the request that inserted it."""
+    paths, _ = common.requested_runs(spark, tables_dir)
+    facts = stored_facts(spark, paths).join(stored_runs(spark, paths).select("run", "request_id"), "run")
+    return facts.select("Deal_ID_SK_PK", "Deal_ID_NK", "request_id", *schemas.FACT_COLUMNS[2:])
 
 
 def daily_forecast_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts added and forecast made by each daily run, beside the revenue then
-    recorded. Every run's forecast is kept in the ``run_forecasts`` table."""
-    log = materialize(
-        forecast_log(
-            common.run_requests(spark, tables_dir),
-            common.extract_files(spark, tables_dir),
-            common.deal_rows(spark, tables_dir),
-        ),
-        "forecast-log",
-    )
-    made = log.where(F.col("ds").isNotNull()).drop("new_facts", "actual")
-    made.write.mode("overwrite").parquet(os.path.join(common.output_folder(spark, tables_dir), "run_forecasts"))
-    return log
+    """Facts added and forecast stored by each daily run, beside the revenue then recorded."""
+    paths, _ = common.requested_runs(spark, tables_dir)
+    forecasts = read_forecasts(spark, paths.forecasts)
+    if forecasts is None:
+        forecasts = spark.createDataFrame([], schemas.FORECAST_TABLE)
+    return forecast_log(stored_runs(spark, paths), stored_facts(spark, paths), forecasts)
+
+
+def load_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily increment: load the newest date into the stored warehouse of all
+    earlier ones, and report each table's size before and the rows added.
+
+    Only the date's partition of staging is read, and only what the stored tables
+    lack is appended."""
+    paths = common.staged_tables(spark, tables_dir)
+    staging = common.staging(spark, tables_dir)
+    latest = staging.agg(F.max("ingestion_date")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "ingestion_date date, table_name string, stored long, added long")
+    built = write_warehouse(staging.where(F.col("ingestion_date") < latest), paths)
+    before = table_row_counts(built).select("table_name", F.col("row_count").alias("stored"))
+    before = materialize(before, "sizes")
+    added = load_batch(spark, latest, paths)
+    rows = spark.createDataFrame(list(added.items()), "table_name string, added long")
+    return rows.join(before, "table_name").select(F.lit(latest).alias("ingestion_date"), "table_name", "stored", "added")
 
 
 def _backlog_files(spark: SparkSession, tables_dir: str) -> DataFrame:

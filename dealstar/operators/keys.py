@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealstar.session import ensure_checkpoint_dir
 
@@ -36,21 +37,25 @@ def first_version(
 ) -> DataFrame:
     """One row per key: ``payload`` of its first-batch row with the highest
     row position (ties to the greatest file name), plus ``first_batch_col``.
+    Batches go by date or by a number.
 
     Equivalent to ``row_number() over (partition by keys order by batch,
     row desc, file desc) = 1`` but computed by a partial aggregate, which does
     not gather a hot key's rows into one task.
     """
+    dated = df.schema[batch_col].dataType == T.DateType()
+    batch = F.unix_date(batch_col) if dated else F.col(batch_col)
     ordering = F.struct(
-        (-F.unix_date(F.col(batch_col))).alias("_neg_batch"),
+        (-batch).alias("_neg_batch"),
         F.col(row_col).alias("_row"),
         F.col(file_col).alias("_file"),
         *[F.col(c).alias(c) for c in payload],
     )
     best = df.groupBy(*keys).agg(F.max(ordering).alias(_ORDER))
+    first = -F.col(f"{_ORDER}._neg_batch")
     return best.select(
         *keys,
-        F.date_from_unix_date(-F.col(f"{_ORDER}._neg_batch")).alias(first_batch_col),
+        (F.date_from_unix_date(first) if dated else first).alias(first_batch_col),
         *[F.col(f"{_ORDER}.{c}").alias(c) for c in payload],
     )
 

@@ -9,6 +9,9 @@ ingestion date of the batch that inserts it.
 
 Surrogate keys continue from the highest key in ``existing``; existing rows
 are never changed, and a batch loaded twice adds nothing.
+
+Batches are the ingestion dates. Loads that run in another order pass ``by``,
+the staging column that numbers their runs; new rows then carry that number.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ from dealstar.operators.keys import (
 BATCH = "batch_date"
 
 
+def _loaded(by: str) -> str:
+    """The column of a warehouse table that tells by which batch a row came."""
+    return BATCH if by == "ingestion_date" else by
+
+
 def owner_candidates(staging: DataFrame) -> DataFrame:
     """Staging rows that can define an owner: a name and a resolving id."""
     return staging.withColumn("_nk", resolve_id("Owner_Id")).where(
@@ -62,33 +70,35 @@ def _new_dimension_rows(
     existing: DataFrame | None,
     sk: str,
     nk: str,
+    by: str,
 ) -> DataFrame:
-    firsts = first_version(candidates, ["_nk"], payload, first_batch_col=BATCH)
+    batch = _loaded(by)
+    firsts = first_version(candidates, ["_nk"], payload, batch_col=by, first_batch_col=batch)
     firsts = firsts.withColumnRenamed("_nk", nk)
     fresh = unseen(firsts, existing, [nk])
-    keyed = dense_keys(fresh, [BATCH, nk], sk, start=max_key(existing, sk))
-    return keyed.select(sk, nk, *payload, BATCH)
+    keyed = dense_keys(fresh, [batch, nk], sk, start=max_key(existing, sk))
+    return keyed.select(sk, nk, *payload, batch)
 
 
-def new_owner_rows(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def new_owner_rows(staging: DataFrame, existing: DataFrame | None = None, by: str = "ingestion_date") -> DataFrame:
     """Owners first seen in ``staging``: ``Owner_ID_SK_PK, Owner_ID_NK, Owner, batch_date``.
 
     The name is kept exactly as typed; later names never replace it.
     """
     return _new_dimension_rows(
-        owner_candidates(staging), ["Owner"], existing, "Owner_ID_SK_PK", "Owner_ID_NK"
+        owner_candidates(staging), ["Owner"], existing, "Owner_ID_SK_PK", "Owner_ID_NK", by
     )
 
 
-def new_status_rows(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def new_status_rows(staging: DataFrame, existing: DataFrame | None = None, by: str = "ingestion_date") -> DataFrame:
     """Statuses first seen in ``staging``: ``Status_ID_SK_PK, Status_ID_NK, Status, batch_date``."""
     return _new_dimension_rows(
-        status_candidates(staging), ["Status"], existing, "Status_ID_SK_PK", "Status_ID_NK"
+        status_candidates(staging), ["Status"], existing, "Status_ID_SK_PK", "Status_ID_NK", by
     )
 
 
 def new_organization_rows(
-    staging: DataFrame, existing: DataFrame | None = None
+    staging: DataFrame, existing: DataFrame | None = None, by: str = "ingestion_date"
 ) -> DataFrame:
     """Organizations first seen in ``staging``, with imputed counts and defaults.
 
@@ -105,7 +115,7 @@ def new_organization_rows(
     ]
     cands = organization_candidates(staging).select(
         "_nk",
-        "ingestion_date",
+        by,
         "staging_raw_id",
         "source_file",
         F.coalesce("Won_Deals", F.col("Won_Time").isNotNull().cast("long")).alias(
@@ -119,36 +129,33 @@ def new_organization_rows(
         F.coalesce("Industry", F.lit("Unknown")).alias("Industry"),
     )
     return _new_dimension_rows(
-        cands, payload, existing, "Organization_ID_SK_PK", "Organization_ID_NK"
+        cands, payload, existing, "Organization_ID_SK_PK", "Organization_ID_NK", by
     )
 
 
-def staged_tokens(staging: DataFrame) -> DataFrame:
-    """``(Deal_ID, ingestion_date, Product)`` for every listed product of every row."""
+def staged_tokens(staging: DataFrame, by: str = "ingestion_date") -> DataFrame:
+    """``(Deal_ID, by, Product)`` for every listed product of every row."""
     return staging.where(F.col("Product_Name").isNotNull()).select(
         "Deal_ID",
-        "ingestion_date",
+        by,
         F.explode(product_tokens("Product_Name")).alias("Product"),
     )
 
 
-def new_product_rows(staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def new_product_rows(staging: DataFrame, existing: DataFrame | None = None, by: str = "ingestion_date") -> DataFrame:
     """Products first listed in ``staging``: ``Product_SK_PK, Product, batch_date``.
 
     Names are trimmed of Unicode white space but keep case and inner spaces;
     the empty name from ``',,'`` or a trailing comma is a product too. Keys go
     by (first batch, name in code-point order).
     """
-    firsts = (
-        staged_tokens(staging)
-        .groupBy("Product")
-        .agg(F.min("ingestion_date").alias(BATCH))
-    )
+    batch = _loaded(by)
+    firsts = staged_tokens(staging, by).groupBy("Product").agg(F.min(by).alias(batch))
     fresh = unseen(firsts, existing, ["Product"])
     keyed = dense_keys(
-        fresh, [BATCH, "Product"], "Product_SK_PK", start=max_key(existing, "Product_SK_PK")
+        fresh, [batch, "Product"], "Product_SK_PK", start=max_key(existing, "Product_SK_PK")
     )
-    return keyed.select("Product_SK_PK", "Product", BATCH)
+    return keyed.select("Product_SK_PK", "Product", batch)
 
 
 def calendar_rows(
@@ -195,7 +202,7 @@ FACT_PAYLOAD = [
 
 
 def _resolve_fk(
-    facts: DataFrame, dim: DataFrame, id_col: str, nk: str, sk: str, out: str, stored: bool
+    facts: DataFrame, dim: DataFrame, id_col: str, nk: str, sk: str, out: str, stored: bool, batch: str
 ) -> DataFrame:
     """Left-join a dimension key, -1 where there is none.
 
@@ -203,17 +210,17 @@ def _resolve_fk(
     date. One built from all batches at once must have held the id by the
     fact's own batch.
     """
-    d = dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(BATCH).alias("_db"))
+    d = dim.select(F.col(nk).alias("_dnk"), F.col(sk).alias("_dsk"), F.col(batch).alias("_db"))
     same = facts[id_col] == d["_dnk"]
-    joined = facts.join(d, same if stored else same & (d["_db"] <= facts[BATCH]), "left")
+    joined = facts.join(d, same if stored else same & (d["_db"] <= facts[batch]), "left")
     return joined.withColumn(out, F.coalesce("_dsk", F.lit(-1).cast("long"))).drop(
         "_dnk", "_dsk", "_db", id_col
     )
 
 
-def created_date_key(created: Column, batch: Column) -> Column:
-    """Calendar key of a created date from 2020-01-01 up to its batch date, else -1."""
-    in_calendar = (created >= F.lit(CALENDAR_START).cast("date")) & (created <= batch)
+def created_date_key(created: Column, end: Column) -> Column:
+    """Calendar key of a created date from 2020-01-01 up to the calendar's end, else -1."""
+    in_calendar = (created >= F.lit(CALENDAR_START).cast("date")) & (created <= end)
     return F.when(in_calendar, calendar_key(created)).otherwise(F.lit(-1).cast("long"))
 
 
@@ -224,6 +231,8 @@ def new_fact_rows(
     organizations: DataFrame,
     existing: DataFrame | None = None,
     stored_dimensions: bool = False,
+    by: str = "ingestion_date",
+    calendar_end: str | None = None,
 ) -> DataFrame:
     """Deals first seen in ``staging``, one fact each, with resolved keys.
 
@@ -231,15 +240,20 @@ def new_fact_rows(
     later rows never change it (a deal first seen open keeps a NULL win time).
     Foreign keys resolve when the id entered its dimension by the deal's batch
     (with ``stored_dimensions``, when it is in the dimension), else -1;
-    ``Date_FK`` follows ``created_date_key``. Rows without ``Deal_ID`` make no fact.
+    ``Date_FK`` follows ``created_date_key``; the calendar ends at the batch date
+    or, if given, at the date in the staging column ``calendar_end``. Rows without
+    ``Deal_ID`` make no fact.
     """
+    batch = _loaded(by)
+    end = [calendar_end] if calendar_end else []
     deals = staging.where(F.col("Deal_ID").isNotNull())
-    firsts = first_version(deals, ["Deal_ID"], FACT_PAYLOAD, first_batch_col=BATCH)
+    firsts = first_version(deals, ["Deal_ID"], FACT_PAYLOAD + end, batch_col=by, first_batch_col=batch)
     firsts = firsts.withColumnRenamed("Deal_ID", "Deal_ID_NK")
     fresh = unseen(firsts, existing, ["Deal_ID_NK"])
     fresh = fresh.select(
         "Deal_ID_NK",
-        BATCH,
+        batch,
+        *end,
         "Product_Amount",
         "Product_Quantity",
         "Deal_Value",
@@ -252,13 +266,13 @@ def new_fact_rows(
     )
     fresh = _resolve_fk(
         fresh, organizations, "_org", "Organization_ID_NK", "Organization_ID_SK_PK", "Organization_SK",
-        stored_dimensions,
+        stored_dimensions, batch,
     )
-    fresh = _resolve_fk(fresh, owners, "_own", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK", stored_dimensions)
-    fresh = _resolve_fk(fresh, statuses, "_sta", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK", stored_dimensions)
-    fresh = fresh.withColumn("Date_FK", created_date_key(F.col("Deal_Created_Date"), F.col(BATCH)))
+    fresh = _resolve_fk(fresh, owners, "_own", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK", stored_dimensions, batch)
+    fresh = _resolve_fk(fresh, statuses, "_sta", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK", stored_dimensions, batch)
+    fresh = fresh.withColumn("Date_FK", created_date_key(F.col("Deal_Created_Date"), F.col(calendar_end or batch)))
     keyed = dense_keys(
-        fresh, [BATCH, "Deal_ID_NK"], "Deal_ID_SK_PK", start=max_key(existing, "Deal_ID_SK_PK")
+        fresh, [batch, "Deal_ID_NK"], "Deal_ID_SK_PK", start=max_key(existing, "Deal_ID_SK_PK")
     )
     return keyed.select(
         "Deal_ID_SK_PK",
@@ -273,7 +287,7 @@ def new_fact_rows(
         "Owner_ID_FK",
         "Status_ID_FK",
         "Date_FK",
-        BATCH,
+        batch,
     )
 
 
@@ -282,6 +296,7 @@ def new_bridge_rows(
     facts: DataFrame,
     products: DataFrame,
     existing: DataFrame | None = None,
+    by: str = "ingestion_date",
 ) -> DataFrame:
     """Deal-product pairs first listed in ``staging``: ``Deal_ID_FK, Product_ID_FK, batch_date``.
 
@@ -289,13 +304,11 @@ def new_bridge_rows(
     gains products in later batches and never loses any. Repeated rows and
     repeated tokens give one pair.
     """
-    pairs = (
-        staged_tokens(staging.where(F.col("Deal_ID").isNotNull()))
-        .groupBy("Deal_ID", "Product")
-        .agg(F.min("ingestion_date").alias(BATCH))
-    )
+    batch = _loaded(by)
+    tokens = staged_tokens(staging.where(F.col("Deal_ID").isNotNull()), by)
+    pairs = tokens.groupBy("Deal_ID", "Product").agg(F.min(by).alias(batch))
     f = facts.select(F.col("Deal_ID_NK").alias("Deal_ID"), F.col("Deal_ID_SK_PK").alias("Deal_ID_FK"))
     p = products.select("Product", F.col("Product_SK_PK").alias("Product_ID_FK"))
     linked = pairs.join(f, "Deal_ID").join(p, "Product")
     fresh = unseen(linked, existing, ["Deal_ID_FK", "Product_ID_FK"])
-    return fresh.select("Deal_ID_FK", "Product_ID_FK", BATCH)
+    return fresh.select("Deal_ID_FK", "Product_ID_FK", batch)

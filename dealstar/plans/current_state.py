@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.functions import resolve_id
+from dealstar.session import table_exists
+from dealstar.sources.staging import materialize
 
 STATE_PAYLOAD = ["Status_ID", "Won_Time", "Deal_Value", "Owner_Id"]
 
@@ -52,6 +54,7 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold one batch's staging rows into a stored current state.
 
     Batches are merged in date order; re-merging the latest batch is a no-op.
+    ``batch`` may hold several dates if all are later than those merged before.
     """
     new = current_deal_state(batch)
     cur = current.alias("c")
@@ -67,7 +70,7 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("c.Deal_ID").isNotNull()
         & F.col("b.Deal_ID").isNotNull()
         & (F.col("b.ingestion_date") > F.col("c.ingestion_date")),
-        F.lit(1),
+        F.col("b.batches"),
     ).otherwise(F.lit(0))
     return joined.select(
         F.coalesce("c.Deal_ID", "b.Deal_ID").alias("Deal_ID"),
@@ -78,3 +81,24 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
         .cast("long")
         .alias("batches"),
     )
+
+
+def merge_into(staging: DataFrame, path: str) -> DataFrame:
+    """Merge the batches that are later than the stored state's into it: update
+    known deals, insert new ones. Returns the stored state.
+
+    Merging the same batches again changes nothing. The merged rows are written
+    aside first, so the table is never read and replaced at once.
+    """
+    spark = staging.sparkSession
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        last = stored.agg(F.max("ingestion_date")).first()[0]
+        later = staging if last is None else staging.where(F.col("ingestion_date") > last)
+        if later.isEmpty():
+            return stored
+        merged = merge_batch(stored, later)
+    else:
+        merged = current_deal_state(staging)
+    materialize(merged, "deal-state").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -80,7 +80,8 @@ def publish_forecast(forecast: DataFrame, forecast_path: str) -> int:
 
     Writes nothing when the forecast is empty, keeping the previous one.
     """
-    rows = forecast.select(*[f.name for f in schemas.FORECAST_TABLE.fields]).checkpoint(eager=True)
+    request = [] if "request_id" in forecast.columns else [F.lit(None).cast("long").alias("request_id")]
+    rows = forecast.select("*", *request).select(*schemas.FORECAST_TABLE.fieldNames()).checkpoint(eager=True)
     n = rows.count()
     if n:
         rows.write.mode("append").parquet(forecast_path)

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.operators import warehouse as W
-from dealstar.plans.audits import batch_counts
+from dealstar.operators.keys import dense_keys, max_key, unseen
+from dealstar.plans.audits import LOG_FORMAT, batch_counts
 from dealstar.plans.forecasting import (
     facts_with_forecast,
     forecast_series,
@@ -34,6 +35,7 @@ from dealstar.plans.forecasting import (
     publish_forecast,
     read_forecasts,
 )
+from dealstar.plans.run_log import run_forecasts, run_series
 from dealstar.plans.warehouse import Warehouse, build_warehouse
 from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
@@ -52,6 +54,7 @@ TABLES = [
     "bridge",
     "forecasts",
     "batch_log",
+    "runs",
 ]
 
 
@@ -89,27 +92,18 @@ def parse_run_date(text: str) -> dt.date | None:
 
 
 def stage_workbook(spark: SparkSession, rows: DataFrame, paths: WarehousePaths) -> int:
-    """Stage one workbook's rows, replacing any earlier staging of that workbook.
-
-    The other workbooks of the same date are kept: they are materialized
-    before the date's partition is overwritten, so the write never reads the
-    files it replaces. Returns the staged row count.
-    """
-    staged = stage_rows(rows).checkpoint(eager=True)
+    """Stage one workbook's rows, replacing any earlier staging of that workbook;
+    returns the staged row count."""
+    staged = materialize(stage_rows(rows), "workbook")
     n = staged.count()
-    if n == 0:
-        return 0
-    files = [r.source_file for r in staged.select("source_file").distinct().collect()]
-    dates = [r.ingestion_date for r in staged.select("ingestion_date").distinct().collect()]
-    if table_exists(spark, paths.staging):
-        kept = read_staging(spark, paths.staging).where(
-            F.col("ingestion_date").isin(dates) & ~F.col("source_file").isin(files)
-        )
-        staged = staged.unionByName(kept.checkpoint(eager=True))
-    write_staging(staged, paths.staging)
+    if n:
+        write_staging(staged, paths.staging)
     return n
 
 
+RUNS_DDL = (
+    "run long, request_id long, requested_at timestamp, run_date date, source_file string, staged_rows long, log string"
+)
 _EMPTY = {
     "dim_owners": "Owner_ID_SK_PK long, Owner_ID_NK long, Owner string, batch_date date",
     "dim_status": "Status_ID_SK_PK long, Status_ID_NK long, Status string, batch_date date",
@@ -246,22 +240,121 @@ def run_requests(
     The request list is a small control table, read once on the driver; each
     request is then a set of distributed Spark jobs over its workbook.
     """
-    paths = WarehousePaths(warehouse_root)
-    outcomes = request_outcomes(requests, extract_files, deal_rows)
-    plan = (
-        outcomes.join(requests.select("request_id", "requested_at", "extract_folder", "requested_date"), "request_id")
-        .orderBy("requested_at", "request_id")
-        .collect()
+    outcomes = materialize(request_outcomes(requests, extract_files, deal_rows), "outcomes")
+    wanted = requests.join(outcomes.where("staged_rows is not null"), "request_id", "left_semi")
+    for row in wanted.orderBy("requested_at", "request_id").select("request_id").collect():
+        own = requests.where(F.col("request_id") == row.request_id)
+        run_backlog(spark, own, extract_files, deal_rows, warehouse_root, include_batch)
+    return outcomes
+
+
+def number_runs(requests: DataFrame, outcomes: DataFrame, paths: WarehousePaths) -> DataFrame:
+    """Log the requests that load a workbook, numbered in the order they ran.
+
+    ``run`` continues from the highest number stored; a request that is applied
+    again keeps its number. ``calendar_end`` is the latest date run so far.
+    """
+    spark = requests.sparkSession
+    stored = _read(spark, paths.runs)
+    workbook = F.concat("extract_folder", F.lit("/deals_"), "requested_date", F.lit(".xlsx"))
+    made = outcomes.where("staged_rows is not null").join(
+        requests.select("request_id", "requested_at", workbook.alias("source_file")), "request_id"
     )
-    for req in plan:
-        if req.outcome not in ("loaded", "reloaded"):
-            continue
-        workbook = f"{req.extract_folder}/deals_{req.requested_date}.xlsx"
-        rows = deal_rows.where(F.col("source_file") == workbook)
-        run_day(spark, rows, req.run_date, paths, include_batch)
+    new = dense_keys(unseen(made, stored, ["request_id"]), ["requested_at", "request_id"], "run", max_key(stored, "run"))
+    log = F.format_string(LOG_FORMAT, F.col("staged_rows"), F.date_format("run_date", "yyyy-MM-dd")).alias("log")
+    _append(new.select("run", "request_id", "requested_at", "run_date", "source_file", "staged_rows", log), paths.runs)
+    runs = _read(spark, paths.runs)
+    if runs is None:
+        return new.withColumn("calendar_end", F.col("run_date"))
+    # each date's first run: at most one entry for a day of the calendar
+    dates = runs.groupBy("run_date").agg(F.min("run").alias("since"))
+    dates = dates.agg(F.collect_list(F.struct("since", "run_date")).alias("dates"))
+    so_far = F.filter("dates", lambda d: d["since"] <= F.col("run"))
+    return (
+        runs.join(requests, "request_id", "left_semi")
+        .crossJoin(F.broadcast(dates))
+        .withColumn("calendar_end", F.array_max(F.transform(so_far, lambda d: d["run_date"])))
+        .drop("dates")
+    )
+
+
+def load_runs(staging: DataFrame, end: dt.date, paths: WarehousePaths) -> None:
+    """The seven loads over staging rows that carry ``run`` and ``calendar_end``, in
+    turn; every table gets the rows that loading run by run would add."""
+    spark = staging.sparkSession
+
+    def load(name: str, rows: DataFrame) -> DataFrame:
+        _append(rows, getattr(paths, name))
+        stored = _read(spark, getattr(paths, name))
+        return rows.limit(0) if stored is None else stored
+
+    def held(name: str) -> DataFrame | None:
+        return _read(spark, getattr(paths, name))
+
+    owners = load("dim_owners", W.new_owner_rows(staging, held("dim_owners"), by="run"))
+    products = load("dim_products", W.new_product_rows(staging, held("dim_products"), by="run"))
+    organizations = load("dim_organizations", W.new_organization_rows(staging, held("dim_organizations"), by="run"))
+    statuses = load("dim_status", W.new_status_rows(staging, held("dim_status"), by="run"))
+    load("dim_date", W.calendar_rows(spark, end, held("dim_date")))
+    facts = W.new_fact_rows(
+        staging, owners, statuses, organizations, held("fact_deals"), by="run", calendar_end="calendar_end"
+    )
+    facts = load("fact_deals", facts)
+    load("bridge", W.new_bridge_rows(staging, facts, products, held("bridge"), by="run"))
+
+
+def run_backlog(
+    spark: SparkSession,
+    requests: DataFrame,
+    extract_files: DataFrame,
+    deal_rows: DataFrame,
+    warehouse_root: str,
+    include_batch: bool = False,
+) -> DataFrame:
+    """Apply a whole list of run requests in one pass; returns their outcomes.
+
+    The tables are those that ``run_requests`` leaves, at the cost of one run:
+    what an earlier request inserted stays, even if its date is later, and every
+    request stores its own forecast. Each workbook replaces its own staging rows
+    only. A list may follow others; one that is applied again, after a stop or
+    not, adds what is missing. A bad date or missing workbook concerns its own
+    request only. With ``include_batch``, a request's forecast counts the won
+    rows of its workbook on top of the facts.
+
+    A warehouse is loaded by requests or, with ``run_day``, by dates, not both.
+    """
+    paths = WarehousePaths(warehouse_root)
+    outcomes = materialize(request_outcomes(requests, extract_files, deal_rows), "outcomes")
+    runs = materialize(number_runs(requests, outcomes, paths), "runs")
+    end = runs.agg(F.max("calendar_end")).first()[0]
+    if end is None:
+        return outcomes
+    books = runs.groupBy("source_file").agg(F.min(F.struct("run", "calendar_end")).alias("first"))
+    books = books.select("source_file", "first.*")
+    write_staging(stage_rows(deal_rows.join(books, "source_file", "left_semi")), paths.staging)
+    staging = read_staging(spark, paths.staging).join(books, "source_file")
+    load_runs(staging, end, paths)
+
+    facts = _read(spark, paths.fact_deals)
+    if facts is not None:
+        series = run_series(runs, facts, staging if include_batch else None)
+        stored = read_forecasts(spark, paths.forecasts)
+        _append(unseen(run_forecasts(runs, series), stored, ["request_id"]), paths.forecasts)
     return outcomes
 
 
+def stored_runs(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
+    """The log of applied requests, empty before the first."""
+    found = _read(spark, paths.runs)
+    return found if found is not None else spark.createDataFrame([], RUNS_DDL)
+
+
+def stored_facts(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
+    """The facts loaded by requests, each with its ``run``; empty before the first."""
+    found = _read(spark, paths.fact_deals)
+    return found if found is not None else spark.createDataFrame([], f"{schemas.FACT_DDL}, run long")
+
+
 def write_warehouse(staging: DataFrame, paths: WarehousePaths) -> Warehouse:
     """Build every warehouse table from all batches of ``staging`` and write them,
     with the batch log, in place of earlier ones."""
@@ -280,36 +373,6 @@ def write_warehouse(staging: DataFrame, paths: WarehousePaths) -> Warehouse:
     return built
 
 
-def run_backlog(
-    spark: SparkSession,
-    requests: DataFrame,
-    extract_files: DataFrame,
-    deal_rows: DataFrame,
-    warehouse_root: str,
-    include_batch: bool = False,
-) -> DataFrame:
-    """Apply a whole list of run requests in one pass; returns their outcomes.
-
-    Every requested workbook is staged once and all its dates are loaded
-    together, in date order, into fresh tables. For requests in date order the
-    tables equal those of ``run_requests``, at the cost of one run instead of
-    one per request. Repeating it after a stop replaces what the stopped run
-    wrote. A bad date or missing workbook concerns its own request only.
-    """
-    paths = WarehousePaths(warehouse_root)
-    outcomes = materialize(request_outcomes(requests, extract_files, deal_rows), "outcomes")
-    wanted = outcomes.where("staged_rows is not null").join(requests, "request_id").select(
-        F.concat("extract_folder", F.lit("/deals_"), "requested_date", F.lit(".xlsx")).alias("source_file")
-    )
-    write_staging(stage_rows(deal_rows.join(wanted.distinct(), "source_file", "left_semi")), paths.staging)
-    staging = read_staging(spark, paths.staging)
-    write_warehouse(staging, paths)
-    last = staging.agg(F.max("ingestion_date")).first()[0]
-    if last is not None:
-        refresh_forecast(spark, last, paths, include_batch)
-    return outcomes
-
-
 def published_facts(spark: SparkSession, paths: WarehousePaths) -> DataFrame:
     """The fact table in its published shape: every fact plus one -2 row with
     the latest forecast (NULL prediction columns before the first forecast)."""

@@ -134,8 +134,8 @@ def product_pairs(wh: Warehouse, min_deals: int = 5) -> DataFrame:
     A pair can only reach the threshold if both products do, so products below
     it are dropped before pairs are formed (the Apriori rule). Pairs are then
     generated inside each deal from its sorted product ids, exactly once per
-    pair, so a deal with k kept products yields k(k-1)/2 rows; the list is
-    bounded by its workbook cell. Names are attached after the counts are
+    pair, so a deal with k kept products yields k(k-1)/2 rows; the list
+    grows with the rows of the deal. Names are attached after the counts are
     reduced.
     """
     bridge = wh.bridge.select("Deal_ID_FK", "Product_ID_FK")

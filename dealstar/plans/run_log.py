@@ -1,9 +1,9 @@
-"""What each daily run achieved, worked out for a whole list of requests at once.
+"""What each daily run forecast and achieved, for a whole list of runs at once.
 
 A run's history is a running total: the facts that earlier runs added, plus its
 own. Facts are summed per run and day first; each day's total then holds from
 one run that changes it until the next, so the histories of all runs come from
-one pass over the rows instead of one load per run.
+one pass over the facts instead of one per run.
 """
 
 from __future__ import annotations
@@ -11,71 +11,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealstar.operators.forecast.models import single_model
-from dealstar.operators.keys import dense_keys
+from dealstar.operators.forecast.models import first_success_forecast
 from dealstar.operators.series import daily_series, won_history
-from dealstar.plans.pipeline import request_outcomes
-from dealstar.sources.extracts import stage_rows
 from dealstar.sources.staging import materialize
 
 
-def forecast_log(requests: DataFrame, extract_files: DataFrame, deal_rows: DataFrame) -> DataFrame:
-    """Per loaded or reloaded request, in the order the requests ran: the facts it
-    added, the next-day forecast it made and the revenue recorded for that day
-    after the last request.
+def run_series(runs: DataFrame, facts: DataFrame, again: DataFrame | None = None) -> DataFrame:
+    """The daily won series ``run, ds, y`` that each of ``runs`` forecasts from.
 
-    A run forecasts from all facts so far plus its own workbook's won rows once
-    more, as the daily job does with ``include_batch``. The forecast is the
-    trend-seasonal model's, or the only day's revenue when there is one day.
+    ``facts`` carry the ``run`` that added them. ``again`` has staging rows; the
+    won ones of a run's own workbook are counted on top, as the daily job does
+    with ``include_batch``.
     """
-    done = request_outcomes(requests, extract_files, deal_rows).where(F.col("outcome").isin("loaded", "reloaded"))
-    workbook = F.concat("extract_folder", F.lit("/deals_"), "requested_date", F.lit(".xlsx"))
-    ordered = done.join(requests.select("request_id", "requested_at", workbook.alias("source_file")), "request_id")
-    runs = materialize(dense_keys(ordered, ["requested_at", "request_id"], "run"), "runs")
-    n_runs = runs.count()
-    first_runs = runs.groupBy("source_file").agg(F.min("run").alias("run"))
-    rows = materialize(
-        stage_rows(deal_rows)
-        .join(first_runs, "source_file")
-        .select("source_file", "run", "Deal_ID", "staging_raw_id", F.to_date("Won_Time").alias("Won_Time"), "Deal_Value"),
-        "requested-rows",
-    )
-
-    # a deal becomes a fact in the first run that holds it, from its last row there
-    latest = F.max(F.struct(-F.col("run"), "staging_raw_id", "run", "Won_Time", "Deal_Value"))
-    facts = rows.where(F.col("Deal_ID").isNotNull()).groupBy("Deal_ID").agg(latest.alias("f"))
-    facts = materialize(facts.select("Deal_ID", "f.run", "f.Won_Time", "f.Deal_Value"), "run-facts")
-
+    first, last = runs.agg(F.min("run"), F.max("run")).first()
     added = won_history(facts).groupBy("Won_Time", "run").agg(F.sum("Deal_Value").alias("value"))
     by_run = Window.partitionBy("Won_Time").orderBy("run")
     totals = added.select(
         "Won_Time",
         "run",
         F.sum("value").over(by_run).alias("Deal_Value"),
-        (F.lead("run", 1, n_runs + 1).over(by_run) - 1).alias("until"),
+        (F.lead("run", 1, last + 1).over(by_run) - 1).alias("until"),
+    ).where(f"until >= {first} and run <= {last}")
+    since = F.greatest("run", F.lit(first))
+    until = F.least("until", F.lit(last))
+    won = totals.select("Won_Time", "Deal_Value", F.explode(F.sequence(since, until)).alias("run"))
+    won = won.join(runs, "run", "left_semi")
+    if again is not None:
+        rows = again.select("source_file", F.to_date("Won_Time").alias("Won_Time"), "Deal_Value")
+        rows = won_history(rows).groupBy("source_file", "Won_Time").agg(F.sum("Deal_Value").alias("Deal_Value"))
+        rows = rows.join(runs.select("source_file", "run"), "source_file")
+        won = won.unionByName(rows.select("Won_Time", "Deal_Value", "run"))
+    return materialize(daily_series(won, keys=["run"]), "run-series")
+
+
+def run_forecasts(runs: DataFrame, series: DataFrame) -> DataFrame:
+    """Each run's next-day forecast from the first model that succeeds, in the
+    forecast table's columns. A run without won revenue, or for which every
+    model fails, has no row."""
+    chosen = first_success_forecast(series, ["run"])
+    return runs.join(chosen, "run").select(
+        F.col("model").alias("Prediction_Model"),
+        "ds",
+        F.date_add("run_date", 1).alias("Predicted_Won_Time"),
+        F.col("yhat").alias("Predicted_Deal_Value"),
+        F.col("requested_at").alias("Prediction_Timestamp"),
+        "request_id",
     )
-    held = totals.select("Won_Time", "Deal_Value", F.explode(F.sequence("run", "until")).alias("run"))
-    again = won_history(rows.drop("run")).groupBy("source_file", "Won_Time").agg(F.sum("Deal_Value").alias("Deal_Value"))
-    again = again.join(runs.select("source_file", "run"), "source_file").select("Won_Time", "Deal_Value", "run")
-    series = materialize(daily_series(held.unionByName(again), keys=["run"]), "run-series")
 
-    ends = series.groupBy("run").agg(F.max("ds").alias("last"), F.count(F.lit(1)).alias("days"), F.first("y").alias("y"))
-    fitted = single_model(series, "trend_seasonal", ["run"]).select("run", "yhat")
-    final = won_history(facts).groupBy(F.col("Won_Time").alias("ds")).agg(F.sum("Deal_Value").cast("double").alias("won"))
+
+def forecast_log(runs: DataFrame, facts: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per run: the facts it added, the forecast it stored and the revenue recorded
+    for that day after the last run."""
     new = facts.groupBy("run").agg(F.count(F.lit(1)).alias("new_facts"))
+    won = won_history(facts).groupBy(F.col("Won_Time").alias("ds")).agg(F.sum("Deal_Value").cast("double").alias("won"))
     return (
         runs.join(new, "run", "left")
-        .join(ends, "run", "left")
-        .join(fitted, "run", "left")
-        .withColumn("ds", F.date_add("last", 1))
-        .join(final, "ds", "left")
+        .join(forecasts, "request_id", "left")
+        .join(won, "ds", "left")
         .select(
             "request_id",
             "run_date",
-            F.coalesce("new_facts", F.lit(0).cast("long")).alias("new_facts"),
+            F.coalesce("new_facts", F.lit(0)).cast("long").alias("new_facts"),
             "ds",
-            F.when(F.col("ds").isNotNull(), F.date_add("run_date", 1)).alias("Predicted_Won_Time"),
-            F.when(F.col("days") == 1, F.col("y")).otherwise(F.col("yhat")).alias("Predicted_Deal_Value"),
+            "Predicted_Won_Time",
+            "Predicted_Deal_Value",
             F.when(F.col("ds").isNotNull(), F.coalesce("won", F.lit(0.0))).alias("actual"),
         )
     )

@@ -163,5 +163,6 @@ FORECAST_TABLE = T.StructType(
         T.StructField("Predicted_Won_Time", T.DateType()),
         T.StructField("Predicted_Deal_Value", T.DoubleType()),
         T.StructField("Prediction_Timestamp", T.TimestampType()),
+        T.StructField("request_id", T.LongType()),
     ]
 )

@@ -1,8 +1,8 @@
 """The staging table on Parquet: write, reread and per-batch reads.
 
-Staging is partitioned by ``ingestion_date``. Writes use dynamic partition
-overwrite, so staging a date again replaces that date's rows instead of
-duplicating them, and other dates are untouched.
+Staging is partitioned by ``ingestion_date`` and workbook. Writes use dynamic
+partition overwrite, so staging a workbook again replaces its rows instead of
+duplicating them, and other workbooks, also of the same date, are untouched.
 """
 
 from __future__ import annotations
@@ -18,30 +18,33 @@ from dealstar import schemas
 from dealstar.session import ensure_checkpoint_dir
 
 
+PARTS = ["ingestion_date", "source_file"]
+
+
 def write_staging(staging: DataFrame, path: str, mode: str = "replace") -> None:
-    """Write staging rows partitioned by ``ingestion_date``.
+    """Write staging rows partitioned by ``ingestion_date`` and ``source_file``.
 
-    ``mode='replace'`` (the default) replaces the dates present, so staging a
-    date again doesn't duplicate it; ``mode='append'`` adds the rows as they
-    are. Rows are range-partitioned by (date, workbook) first, so each task
-    writes a few whole dates and a large date is split across tasks; adaptive
+    ``mode='replace'`` (the default) replaces the workbooks present, so staging
+    one again doesn't duplicate it; ``mode='append'`` adds the rows as they
+    are. Rows are range-partitioned in that order first, so each task
+    writes a few whole workbooks and a large one is split across tasks; adaptive
     execution sizes the partition count to the data.
     """
     (
         staging.select(*schemas.STAGING_COLUMNS)
-        .repartitionByRange("ingestion_date", "source_file")
+        .repartitionByRange("ingestion_date", "source_file", "staging_raw_id")
         .sortWithinPartitions("ingestion_date", "source_file", "staging_raw_id")
         .write.mode("append" if mode == "append" else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingestion_date")
+        .partitionBy(*PARTS)
         .parquet(path)
     )
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The staging table with its explicit schema (``ingestion_date`` from the folders)."""
-    data_fields = [f for f in schemas.STAGING.fields if f.name != "ingestion_date"]
-    schema = T.StructType(data_fields + [schemas.STAGING["ingestion_date"]])
+    """The staging table with its explicit schema (date and workbook from the folders)."""
+    data_fields = [f for f in schemas.STAGING.fields if f.name not in PARTS]
+    schema = T.StructType(data_fields + [schemas.STAGING[name] for name in PARTS])
     return spark.read.schema(schema).parquet(path).select(*schemas.STAGING_COLUMNS)
 
 

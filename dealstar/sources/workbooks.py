@@ -18,7 +18,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -188,8 +187,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, landed, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
             try:
                 sheet, rows = decode_workbook(bytes(content))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error):
-                continue  # cut short, or not a workbook
+            except Exception:
+                continue  # cut short, damaged or not a workbook: whatever the error, it is this file's alone
             about = {"source_file": path, "landed_at": landed, "sheet_name": sheet}
             out.append({**about, "file_row": 0, **dict.fromkeys(schemas.WORKBOOK_COLUMNS)})
             if not rows:

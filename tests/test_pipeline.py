@@ -129,22 +129,71 @@ def test_backdated_load_resolves_ids_that_are_stored(spark, small, scratch):
     assert spark.read.parquet(paths.batch_log).count() == 2
 
 
-def test_backlog_leaves_the_tables_of_single_runs(spark, small, sf0001, scratch):
+LOADED = {
+    "staging": ["source_file", "staging_raw_id", "Deal_ID"],
+    "dim_owners": ["Owner_ID_SK_PK", "Owner_ID_NK", "Owner", "run"],
+    "dim_products": ["Product_SK_PK", "Product", "run"],
+    "dim_organizations": ["Organization_ID_SK_PK", "Organization_ID_NK", "Won_Deals", "run"],
+    "dim_status": ["Status_ID_SK_PK", "Status_ID_NK", "Status", "run"],
+    "dim_date": ["Date_SK_PK"],
+    "fact_deals": ["Deal_ID_SK_PK", "Deal_ID_NK", "Deal_Value", "Organization_SK", "Owner_ID_FK", "Status_ID_FK", "Date_FK", "run"],
+    "bridge": ["Deal_ID_FK", "Product_ID_FK", "run"],
+    "runs": ["run", "request_id", "run_date", "staged_rows", "log"],
+    "forecasts": ["request_id", "Prediction_Model", "ds", "Predicted_Won_Time", "Predicted_Deal_Value"],
+}
+
+
+def requests_for(spark, books, extra=()):
+    """A made-up request for each workbook, a minute apart."""
+    made = [(i, b.rsplit("/", 1)[0], b[-15:-5], i) for i, b in enumerate(books, 1)] + list(extra)
+    requests = spark.createDataFrame(made, "request_id long, extract_folder string, requested_date string, at long")
+    return requests.withColumn("requested_at", F.timestamp_seconds(F.col("at") * 60)).drop("at")
+
+
+def same_tables(spark, one, other):
+    for name, cols in LOADED.items():
+        assert table(spark, one, name, cols) == table(spark, other, name, cols), name
+
+
+def test_list_leaves_the_tables_of_single_runs(spark, small, sf0001, scratch):
+    """Backdated dates, a rerun, a bad date and a missing workbook."""
     rows, books = small
     files = common.extract_files(spark, sf0001)
-    made = [(i, b.rsplit("/", 1)[0], b[-15:-5], f"2026-01-0{i}") for i, b in enumerate(books[:3], 1)]
-    made += [(7, "drop/none", "2025-01-01", "2026-01-07"), (8, made[0][1], "2025/01/01", "2026-01-08")]
-    requests = spark.createDataFrame(made, "request_id long, extract_folder string, requested_date string, at string")
-    requests = requests.withColumn("requested_at", F.to_timestamp("at")).drop("at")
-    one, all_ = (pipeline.WarehousePaths(os.path.join(scratch, d)) for d in ("single", "backlog"))
-    pipeline.run_requests(spark, requests, files, rows, one.root)
-    for _ in range(2):
-        out = pipeline.run_backlog(spark, requests, files, rows, all_.root)
-    outcomes = {r.request_id: r.outcome for r in out.collect()}
-    assert (outcomes[1], outcomes[7], outcomes[8]) == ("loaded", "missing_file", "bad_date")
-    for name, cols in {
-        "fact_deals": ["Deal_ID_SK_PK", "Deal_ID_NK", "Owner_ID_FK", "Deal_Value"],
-        "dim_owners": ["Owner_ID_SK_PK", "Owner_ID_NK"],
-        "bridge": ["Deal_ID_FK", "Product_ID_FK"],
-    }.items():
-        assert table(spark, one, name, cols) == table(spark, all_, name, cols), name
+    extra = [(7, "drop/none", "2025-01-01", 7), (8, books[0].rsplit("/", 1)[0], "2025/01/01", 8)]
+    order = [books[2], books[0], books[0]]
+    requests = requests_for(spark, order, extra)
+    one, all_ = (pipeline.WarehousePaths(os.path.join(scratch, d)) for d in ("single", "list"))
+    pipeline.run_requests(spark, requests, files, rows, one.root, include_batch=True)
+    for _ in range(2):  # applied again, a list adds nothing
+        out = pipeline.run_backlog(spark, requests, files, rows, all_.root, include_batch=True)
+    assert [r.outcome for r in out.orderBy("request_id").collect()] == [
+        "loaded", "loaded", "reloaded", "missing_file", "bad_date",
+    ]
+    same_tables(spark, one, all_)
+    facts = spark.read.parquet(all_.fact_deals)
+    late = facts.where("run = 2")
+    assert late.count() and facts.where("run = 3").count() == 0
+    assert late.agg(F.min("Deal_ID_SK_PK")).first()[0] > facts.where("run = 1").agg(F.max("Deal_ID_SK_PK")).first()[0]
+    # from the first won revenue on, every request has its own forecast
+    won = facts.where("Won_Time is not null and Deal_Value > 0").agg(F.min("run")).first()[0]
+    assert table(spark, all_, "runs", ["run"]) == [(1,), (2,), (3,)]
+    assert table(spark, all_, "forecasts", ["request_id"]) == [(r,) for r in range(won, 4)]
+
+
+def test_lists_keep_each_others_workbooks_and_resume(spark, small, sf0001, scratch):
+    """Two lists that name different workbooks of one date, the second stopped midway."""
+    rows, books = small
+    day = books[0][-15:-5]
+    other = rows.where(F.col("source_file") == books[1]).withColumn("source_file", F.lit(f"drop/other/deals_{day}.xlsx"))
+    rows = rows.where(F.col("source_file") == books[0]).unionByName(other)
+    files = rows.select("source_file").distinct()
+    requests = requests_for(spark, [books[0], f"drop/other/deals_{day}.xlsx"])
+    one, apart = (pipeline.WarehousePaths(os.path.join(scratch, d)) for d in ("together", "apart"))
+    pipeline.run_backlog(spark, requests, files, rows, one.root)
+    pipeline.run_backlog(spark, requests.where("request_id = 1"), files, rows, apart.root)
+    second = requests.where("request_id = 2")
+    pipeline.number_runs(second, pipeline.request_outcomes(second, files, rows), apart)
+    pipeline.stage_workbook(spark, other, apart)
+    pipeline.run_backlog(spark, second, files, rows, apart.root)
+    same_tables(spark, one, apart)
+    assert read_staging(spark, apart.staging).select("source_file").distinct().count() == 2

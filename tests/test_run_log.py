@@ -1,7 +1,6 @@
 """The log of daily runs, against the same runs worked out one at a time."""
 
 import datetime as dt
-import os
 import re
 
 import pandas as pd
@@ -55,5 +54,5 @@ def test_log_equals_runs_replayed_one_at_a_time(spark, sf0001):
         assert got[request][:4] == row[:4]
         values = row[4:] if row[4] is None else pytest.approx(row[4:], rel=1e-6)
         assert got[request][4:] == values
-    stored = spark.read.parquet(os.path.join(common.output_folder(spark, sf0001), "run_forecasts"))
-    assert stored.count() == sum(row[2] is not None for row in expected.values())
+    paths, _ = common.requested_runs(spark, sf0001)
+    assert spark.read.parquet(paths.forecasts).count() == sum(row[2] is not None for row in expected.values())
