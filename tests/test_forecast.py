@@ -123,6 +123,31 @@ def test_trend_seasonal_recovers_trend():
         numeric.trend_seasonal(days[:1], y[:1], 1)
 
 
+def test_one_bend_gives_one_trend_change():
+    """A made-up series that rises by 3 a day until day 96 and falls by 1 after it."""
+    days = [START + dt.timedelta(days=i) for i in range(200)]
+    rise = np.minimum(np.arange(200), 96) * 3.0 - np.maximum(np.arange(200) - 96, 0) + 100
+    y = rise + 20 * (np.arange(200) % 7 == 2) + np.random.default_rng(1).normal(0, 6, 200)
+    changes = numeric.trend_changes(days, y)
+    total = sum(abs(c) for _, c in changes)
+    near = sum(c for d, c in changes if abs((d - days[96]).days) <= 7)
+    assert near == pytest.approx(-4, rel=0.15) and abs(near) > 0.85 * total
+    assert numeric.trend_seasonal(days, y)[0] == pytest.approx(284, rel=0.03)
+    assert numeric.trend_changes(days, np.full(200, 5.0)) == []
+
+
+def test_lasso_meets_its_conditions():
+    rng = np.random.default_rng(2)
+    for rows, cols in ((60, 25), (10, 25)):
+        x = np.maximum(np.arange(rows)[:, None] - np.arange(cols) * rows / cols, 0) / rows
+        y = rng.normal(0, 1, rows)
+        for penalty in (0.01, 0.1, 10.0):
+            got = numeric.lasso(x.T @ x, x.T @ y, penalty)
+            pull = x.T @ (y - x @ got)
+            assert np.all(np.abs(pull) <= penalty + 1e-3)
+            assert np.abs(pull[got != 0] - penalty * np.sign(got[got != 0])).max(initial=0) < 1e-3
+
+
 def test_model_choice_and_failures(spark):
     one_day = forecast_all(series_df(spark, [70.0])).collect()
     by_model = {r.model: r for r in one_day}
