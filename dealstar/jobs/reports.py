@@ -11,7 +11,7 @@ from dealstar.jobs import common
 from dealstar.operators.keys import dense_keys
 from dealstar.operators.series import daily_series, won_history as won_rows
 from dealstar.plans import audits, reports
-from dealstar.plans import history
+from dealstar.plans import history, outlook, recommendations
 from dealstar.plans.current_state import current_deal_state, merge_into
 from dealstar.plans.parity import as_written_daily_series
 
@@ -231,3 +231,18 @@ def owner_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def open_deals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deals open at the end of each day, their value, and how many opened and closed."""
     return history.open_deals_by_day(common.staging(spark, tables_dir))
+
+
+def won_revenue_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won revenue per day so far, and what it will come to once late reports are in."""
+    return outlook.won_revenue_nowcast(common.staging(spark, tables_dir))
+
+
+def open_deal_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue to expect from each owner's open deals within 30 days."""
+    return outlook.open_deal_outlook(common.staging(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products to offer each client next."""
+    return recommendations.product_recommendations(common.staging(spark, tables_dir))

@@ -12,7 +12,8 @@ from dealstar.jobs import common
 from dealstar.plans.audits import batch_counts, table_row_counts
 from dealstar.plans.backlog import load_backlog
 from dealstar.plans.forecasting import read_forecasts
-from dealstar.plans.pipeline import load_batch, stored_facts, stored_runs, write_warehouse
+from dealstar.plans.pipeline import WarehousePaths, load_batch, stored_facts, stored_runs, write_warehouse
+from dealstar.plans.recovery import recover_misnamed
 from dealstar.plans.run_log import forecast_log
 from dealstar.sources.staging import materialize
 from dealstar.sources.workbooks import decode_workbooks
@@ -115,6 +116,14 @@ def load_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(before, "table_name").select(F.lit(latest).alias("ingestion_date"), "table_name", "stored", "added")
 
 
+def recover_misnamed_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badly named workbooks and what became of them; those whose rows are nowhere
+    else are added to a warehouse of all well-named ones."""
+    paths = WarehousePaths(os.path.join(common.output_folder(spark, tables_dir), "recovery"))
+    write_warehouse(common.staging(spark, tables_dir), paths)
+    return recover_misnamed(common.extract_files(spark, tables_dir), common.deal_rows(spark, tables_dir), paths)
+
+
 def _backlog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = spark.read.parquet(common.table_path(tables_dir, "workbook_files"))
     return files.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modificationTime"), "content")

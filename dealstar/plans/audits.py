@@ -380,10 +380,14 @@ def status_changes(staging: DataFrame) -> DataFrame:
     return with_prev.where(changed).drop("_n")
 
 
+def normalized_product(name: str) -> Column:
+    """A product name without differences in letter case and inner white space."""
+    return F.lower(F.regexp_replace(name, r"(?U)\s+", " "))
+
+
 def name_variants(products: DataFrame) -> DataFrame:
     """Product names equal up to letter case and inner white space."""
-    normalized = F.lower(F.regexp_replace("Product", r"(?U)\s+", " "))
-    grouped = products.groupBy(normalized.alias("normalized")).agg(
+    grouped = products.groupBy(normalized_product("Product").alias("normalized")).agg(
         F.countDistinct("Product").alias("variants"),
         F.array_sort(F.collect_set("Product")).alias("names"),
     )

@@ -11,7 +11,7 @@ from dealstar.functions.text import resolve_id, trim_unicode
 OPEN_STATUSES = (3, 4)
 
 
-def _last_of_day(staging: DataFrame, key: str, payload: list[str]) -> DataFrame:
+def last_of_day(staging: DataFrame, key: str, payload: list[str]) -> DataFrame:
     """Per key and batch date, the columns of its row with the highest position."""
     last = F.max(F.struct("staging_raw_id", "source_file", *payload)).alias("last")
     return staging.groupBy(key, "ingestion_date").agg(last).select(
@@ -28,7 +28,7 @@ def owner_name_history(staging: DataFrame) -> DataFrame:
     along = Window.partitionBy("Owner_ID_NK").orderBy("ingestion_date")
     name = F.lower(trim_unicode("Owner"))
     starts = (
-        _last_of_day(rows, "Owner_ID_NK", ["Owner"])
+        last_of_day(rows, "Owner_ID_NK", ["Owner"])
         .withColumn("before", F.lag(name).over(along))
         .where(F.col("before").isNull() | (F.col("before") != name))
     )
@@ -46,7 +46,7 @@ def open_deals_by_day(staging: DataFrame) -> DataFrame:
     Each deal gives one change per batch it appears in; running sums over one
     row per day turn the changes into levels.
     """
-    deals = _last_of_day(staging.where("Deal_ID is not null"), "Deal_ID", ["Status_Id", "Deal_Value"])
+    deals = last_of_day(staging.where("Deal_ID is not null"), "Deal_ID", ["Status_Id", "Deal_Value"])
     is_open = F.coalesce(resolve_id("Status_Id").isin(*OPEN_STATUSES), F.lit(False)).cast("int")
     value = F.when(F.col("open") == 1, F.coalesce("Deal_Value", F.lit(0))).otherwise(0).cast("decimal(18,2)")
     along = Window.partitionBy("Deal_ID").orderBy("ingestion_date")

@@ -120,7 +120,12 @@ def _read_or_empty(spark: SparkSession, paths: WarehousePaths, name: str) -> Dat
 def load_batch(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePaths) -> dict[str, int]:
     """Run the seven loads for one staged date, in the order owners, products,
     organizations, statuses, calendar, facts, bridge; returns new rows per table."""
-    batch = read_batch(spark, paths.staging, ingestion_date)
+    return load_rows(read_batch(spark, paths.staging, ingestion_date), ingestion_date, paths)
+
+
+def load_rows(batch: DataFrame, end: dt.date, paths: WarehousePaths) -> dict[str, int]:
+    """The seven loads of ``load_batch`` over staging rows of any dates up to ``end``."""
+    spark = batch.sparkSession
     added: dict[str, int] = {}
     steps = [
         ("dim_owners", W.new_owner_rows),
@@ -132,7 +137,7 @@ def load_batch(spark: SparkSession, ingestion_date: dt.date, paths: WarehousePat
         path = getattr(paths, name)
         added[name] = _append(load(batch, _read(spark, path)), path)
     added["dim_date"] = _append(
-        W.calendar_rows(spark, ingestion_date, _read(spark, paths.dim_date)), paths.dim_date
+        W.calendar_rows(spark, end, _read(spark, paths.dim_date)), paths.dim_date
     )
     added["fact_deals"] = _append(
         W.new_fact_rows(
