@@ -13,8 +13,10 @@ such value. Shingle multisets then decide: a match has at least
 Windows that similar lie 10 bits apart on average; ``RADIUS`` leaves out one
 in some thousands.
 
-Rows: null and short texts hold no item. Items of fewer than ``SHINGLE`` words
-can't be told from common phrases and match nothing. Rows equal in id and text
+Items of fewer than ``SHINGLE`` words have no shingle. They are found where their
+words stand exactly, but since common phrases do too, they remove no document.
+
+Rows: null texts hold no item and items without words are in no document. Rows equal in id and text
 are one document. Other columns are not read.
 """
 
@@ -25,7 +27,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealstar.llm.rows import ROW_HASH, same_row, with_row_hash
+from dealstar.llm.rows import ROW_HASH, carries_columns, same_row, with_row_hash
 from dealstar.sources.staging import materialize
 
 SHINGLE = 5
@@ -148,13 +150,31 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     )
 
 
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The first exact place of every item of fewer than ``SHINGLE`` words, in the columns of ``find_items``."""
+    listed = items.select("item_id", F.array_remove(_words("text"), "").alias("words"))
+    listed = listed.where(F.size("words").between(1, SHINGLE - 1)).select(
+        "item_id", F.size("words").alias("n_words"), F.array_join("words", " ").alias("phrase")
+    )
+    words = docs.select("doc_id", ROW_HASH, _words("text").alias("words")).select("*", F.posexplode("words").alias("first_word", "word"))
+    phrases = F.array(*[F.array_join(F.slice("words", F.col("first_word") + 1, n), " ") for n in range(1, SHINGLE)])
+    placed = words.select("doc_id", ROW_HASH, "first_word", F.explode(F.array_distinct(phrases)).alias("phrase"))
+    found = placed.join(listed, "phrase").groupBy("doc_id", ROW_HASH, "item_id").agg(F.min(F.struct("first_word", "n_words")).alias("at"))
+    return found.select("doc_id", ROW_HASH, "item_id", "at.first_word", "at.n_words", F.lit(1.0).alias("similarity"))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The items that documents hold, one row per document and item."""
-    return find_items(with_row_hash(docs), items, min_similarity).drop(ROW_HASH)
+    keyed = with_row_hash(docs)
+    found = find_items(keyed, items, min_similarity)
+    if not items.where(F.size(F.array_remove(_words("text"), "")).between(1, SHINGLE - 1)).isEmpty():
+        found = found.union(find_short_items(keyed, items))
+    return found.drop(ROW_HASH)
 
 
+@carries_columns("doc_id", "text")
 def remove_contaminated(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item of ``SHINGLE`` words or more."""
     keyed = with_row_hash(docs)
     found = materialize(find_items(keyed, items, min_similarity).select("doc_id", ROW_HASH).distinct(), "contaminated")
     return keyed.alias("t").join(found.alias("f"), same_row("t", "f"), "left_anti").drop(ROW_HASH)

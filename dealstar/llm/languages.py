@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dealstar.llm import words
 from dealstar.llm.learning import labelled_sample, ngram_counts
+from dealstar.llm.rows import carries_columns
 from dealstar.session import ship_package
 
 UNKNOWN = "und"
@@ -143,6 +144,7 @@ def _predict(model):
     return run
 
 
+@carries_columns("text")
 def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     """``docs`` with ``predicted_lang``, ``lang_score`` and ``lang_rejected``.
 

@@ -4,9 +4,21 @@ counts and logistic regression."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Lists that the first rows of a group are drawn from before they are ranked together.
+LISTS = 64
+
+
+def first_rows(rows: DataFrame, group: list[str], order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group; no task ranks more than a list's share of
+    them, and then at most ``n`` of each list."""
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(LISTS))
+    lists = Window.partitionBy(*group, "list_no").orderBy(*order)
+    best = rows.withColumn("list_no", spread).withColumn("rank", F.row_number().over(lists)).where(F.col("rank") <= n)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return best.where(F.col("rank") <= n).drop("list_no", "rank")
 
 
 def labelled_sample(
@@ -14,18 +26,12 @@ def labelled_sample(
 ) -> DataFrame:
     """``texts`` of at most ``per_label`` ids of each non-null label, chosen by a hash of ``key``.
 
-    ``labels`` has ``key`` and ``label``. Ids are ranked first, keeping only each
-    task's best before the shuffle, and texts are fetched for the chosen ids
+    ``labels`` has ``key`` and ``label``. Ids are ranked first, and texts are fetched for the chosen ids
     alone. These are at most ``per_label`` for each label, so they are broadcast
     and no text is shuffled. Texts that carry ``label`` themselves are matched on it too.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-        .select(key, label)
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= per_label)
-    )
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
+    chosen = first_rows(known, [label], [F.xxhash64(key), F.col(key)], per_label)
     on = [c for c in (key, label) if c in texts.columns]
     return texts.join(F.broadcast(chosen.select(key, label).distinct()), on)
 

@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target in words from its weight. A target that asks for
-more than the source holds is met with whole copies of every document; what
-then remains is sampled. Documents are ranked by their random odds divided by
-their inclusion odds, and the ranking is cut where the words taken come
-closest to the target, so the sample has a fixed size in words.
+Each source gets a target in words from its weight, and each document an expected
+number of copies, which grows with its length class and adds up to the target.
+The whole part of it is taken for certain; the rest is the document's chance of
+one more copy. Documents are ranked by their random odds divided by the odds of
+that chance, and the ranking is cut where the words taken come closest to the
+target, so the sample has a fixed size in words.
 
 Ranks are never computed over a whole source. Scores fall into ``RANGES``
 ranges, words are summed per source and range, and only the one range that
@@ -22,12 +23,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealstar.llm.rows import carries_columns
 from dealstar.sources.staging import materialize
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_COPIES = 2
 RANGES = 16_384
+#: A document of one word counts this much, and one more for each doubling of its length.
+SHORTEST = 8
 
 
 def n_words(text: str = "text") -> Column:
@@ -61,6 +65,40 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, max
     )
 
 
+def _length_class() -> Column:
+    return F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(0)
+
+
+def expected_copies(sized: DataFrame, targets: DataFrame, max_copies: float) -> DataFrame:
+    """``targets`` by length class, with the certain ``copies`` of its documents and
+    their ``chance`` of one more.
+
+    The classes of a source are filled in proportion to what they count. One that
+    would pass ``max_copies`` stays there, and the others share the rest.
+    """
+    classes = sized.groupBy("source", _length_class().alias("length_class")).agg(F.sum("size").alias("words"))
+    classes = classes.withColumn("counts", F.col("length_class") + SHORTEST).alias("k")
+    classes = classes.join(targets.alias("t"), F.col("k.source").eqNullSafe(F.col("t.source"))).drop(F.col("t.source"))
+    longest = Window.partitionBy("source").orderBy(F.desc("length_class"))
+    full = F.coalesce(F.sum("words").over(longest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * float(max_copies)
+    open_words = F.sum(F.col("words") * F.col("counts")).over(longest.rowsBetween(0, Window.unboundedFollowing))
+    rate = F.when(open_words > 0, (F.col("target") - full) / open_words)
+    classes = classes.withColumn("rate", rate)
+    fits = F.when(F.col("rate") * F.col("counts") <= max_copies, F.col("rate"))
+    whole = longest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copies = F.least(F.lit(float(max_copies)), F.coalesce(F.first(fits, ignorenulls=True).over(whole) * F.col("counts"), F.lit(float(max_copies))))
+    classes = classes.withColumn("expected", F.when(F.col("source_size") > 0, F.greatest(copies, F.lit(0.0))).otherwise(0.0))
+    return classes.withColumn("copies", F.floor(F.col("expected") + 1e-12)).select(
+        "source", "length_class", "words", "source_size", "target", "copies",
+        F.greatest(F.lit(0.0), F.col("expected") - F.col("copies")).alias("chance"),
+    )
+
+
+def _own_class(rows: str, classes: str) -> Column:
+    same = F.col(f"{rows}.source").eqNullSafe(F.col(f"{classes}.source"))
+    return same & (F.col(f"{rows}.length_class") == F.col(f"{classes}.length_class"))
+
+
 def _score() -> Column:
     """Random odds over inclusion odds, folded into (0, 1) in the same order."""
     odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("chance")) / F.col("chance")
@@ -70,20 +108,17 @@ def _score() -> Column:
 def mixing_plan(
     sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_copies: float = MAX_COPIES
 ) -> DataFrame:
-    """One row per source of ``sized(source, size, draw)``: size, target, whole copies,
-    the chance of one more, and the score up to which documents get it."""
-    targets = source_targets(sized, weights, share, max_copies)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumn("copies", F.floor(rate + 1e-12)).withColumn(
-        "chance", F.greatest(F.lit(0.0), rate - F.col("copies"))
-    )
-    targets = materialize(targets.coalesce(1), "targets")
-    own = F.col("s.source").eqNullSafe(F.col("t.source"))
+    """One row per source and length class of ``sized(source, size, draw)``: the
+    source's size and target, whole copies, the chance of one more, and the score up
+    to which documents get it."""
+    targets = expected_copies(sized, source_targets(sized, weights, share, max_copies), max_copies)
+    certain = F.sum(F.col("copies") * F.col("words")).over(Window.partitionBy("source"))
+    targets = materialize(targets.withColumn("wanted", F.col("target") - certain).coalesce(1), "targets")
     scored = (
-        sized.alias("s")
-        .join(targets.alias("t"), own)
+        sized.withColumn("length_class", _length_class()).alias("s")
+        .join(targets.alias("t"), _own_class("s", "t"))
         .where("t.chance > 0 and s.size > 0")
-        .select("t.source", "s.size", (F.col("t.target") - F.col("t.copies") * F.col("t.source_size")).alias("wanted"), _score().alias("score"))
+        .select("t.source", "s.size", "t.wanted", _score().alias("score"))
         .withColumn("range", F.floor(F.col("score") * RANGES))
     )
     along = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
@@ -113,9 +148,10 @@ def mixing_plan(
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    joined = rows.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
+    joined = rows.withColumn("length_class", _length_class()).alias("s").join(plan.alias("p"), _own_class("s", "p"))
     extra = F.when((F.col("p.chance") > 0) & (_score() <= F.col("p.cut")), 1).otherwise(0)
-    return joined.select("s.*", "p.source_size", "p.target", (F.col("p.copies") + extra).cast("int").alias("mix_copies"))
+    taken = (F.col("p.copies") + extra).cast("int").alias("mix_copies")
+    return joined.select("s.*", "p.source_size", "p.target", taken).drop("length_class")
 
 
 def mix_shares(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
@@ -125,9 +161,10 @@ def mix_shares(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     return _with_copies(sized, mixing_plan(sized, **plan)).drop("draw")
 
 
+@carries_columns("doc_id", "text", "source")
 def mix(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, numbered in ``copy``."""
-    sized = materialize(docs.select("source", n_words().alias("size"), _draw(seed).alias("draw")), "sizes")
-    drawn = docs.withColumn("draw", _draw(seed))
+    drawn = docs.withColumns({"size": n_words(), "draw": _draw(seed)})
+    sized = materialize(drawn.select("source", "size", "draw"), "sizes")
     taken = _with_copies(drawn, mixing_plan(sized, **plan)).where("mix_copies > 0")
-    return taken.select(*[f"`{c}`" for c in docs.columns], F.explode(F.sequence(F.lit(1), "mix_copies")).alias("copy"))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "mix_copies")).alias("copy"))

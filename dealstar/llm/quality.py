@@ -1,13 +1,13 @@
 """Document quality by co-training on two views of each document.
 
 One classifier sees the text, as hashed byte n-grams. The other sees only
-metadata: source, language, length and line layout. Over ``ROUNDS`` rounds
-each labels the unlabelled texts it is surest of for the other, in the classes'
-own proportions. A calibration part of the labelled rows then weighs both
-views into one probability that scores every document.
+metadata: source, language, length and line layout. In each of ``ROUNDS`` rounds
+both score all unlabelled texts, and each labels the ``PASSED`` that it is surest
+of for the other, in the classes' own proportions. A calibration part of the
+labelled rows then weighs both views into one probability that scores every document.
 
-Both are fitted on at most ``PER_LABEL`` labelled texts of each class and
-``UNLABELLED`` others, and read whole texts.
+Both are fitted on at most ``PER_LABEL`` labelled texts of each class and those
+passed on, and read whole texts.
 
 Rows: a null text is scored as an empty one and null metadata as a value of
 its own. Without both classes in the labelled rows every score is 0.5. Rows
@@ -24,14 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.llm import words
-from dealstar.llm.learning import every_nth, fit_logistic, labelled_sample, ngram_counts, sigmoid
+from dealstar.llm.learning import every_nth, first_rows, fit_logistic, labelled_sample, ngram_counts, sigmoid
+from dealstar.llm.rows import carries_columns
 from dealstar.session import ship_package
+from dealstar.sources.staging import materialize
 
 PER_LABEL = 2000
-UNLABELLED = 4000
 ROUNDS = 4
-#: Unlabelled texts that each view passes on in a round, as a share of them.
-PASSED = 0.1
+#: Unlabelled texts that each view passes on in a round, the surest of all.
+PASSED = 400
 TEXT_DIMS = 256
 NAME_DIMS = 16
 
@@ -61,28 +62,27 @@ def _metadata_view(column: pa.Array) -> np.ndarray:
 
 
 class CoTrained:
+    """Both views' classifiers, each with the rows it has learned from."""
+
     def __init__(self, views: list[np.ndarray], y: np.ndarray):
-        """``y`` is 0 or 1, or -1 where a row has no label."""
-        labelled = np.flatnonzero(y >= 0)
-        held = every_nth(y[labelled], 4)
-        check, train = labelled[held], labelled[~held]
-        if len(set(y[train].tolist())) < 2:
-            train = labelled
-        known = [np.where(np.isin(np.arange(len(y)), train), y, -1) for _ in views]
-        free = np.flatnonzero(y < 0)
-        good = y[train].mean()
-        for _ in range(ROUNDS):
-            self.weights = [fit_logistic(v[k >= 0], k[k >= 0]) for v, k in zip(views, known)]
-            for view, other in ((0, 1), (1, 0)):
-                left = free[known[other][free] < 0]
-                order = left[np.argsort(self.margin(view, views[view][left]), kind="stable")]
-                most = int(len(free) * PASSED)
-                top, low = min(int(most * good), len(order)), min(int(most * (1 - good)), len(order))
-                known[other][order[len(order) - top :]] = 1
-                known[other][order[:low]] = 0
-        self.weights = [fit_logistic(v[k >= 0], k[k >= 0]) for v, k in zip(views, known)]
-        both = np.column_stack([self.margin(i, v[check]) for i, v in enumerate(views)])
-        self.joint = fit_logistic(both, y[check], penalty=0.1)
+        held = every_nth(y, 4)
+        if len(set(y[~held].tolist())) < 2:
+            held[:] = False
+        self.good = y[~held].mean()
+        self.check = ([v[held] if held.any() else v for v in views], y[held] if held.any() else y)
+        self.known = [[(v[~held], y[~held])] for v in views]
+        #: rows that each view has passed on
+        self.passed: list[set[int]] = [set(), set()]
+        self.fit()
+
+    def fit(self) -> None:
+        self.weights = [fit_logistic(*map(np.concatenate, zip(*rows))) for rows in self.known]
+        views, y = self.check
+        both = np.column_stack([self.margin(i, v) for i, v in enumerate(views)])
+        self.joint = fit_logistic(both, y, penalty=0.1)
+
+    def learn(self, view: int, x: np.ndarray, y: np.ndarray) -> None:
+        self.known[view].append((x, y))
 
     def margin(self, view: int, x: np.ndarray) -> np.ndarray:
         return x @ self.weights[view][:-1] + self.weights[view][-1]
@@ -95,11 +95,60 @@ class CoTrained:
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece, data, offsets in words.pieces(batch):
-            held = _text_view(data, offsets).astype(np.float32)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(0), piece.column(1), pa.array([x.tobytes() for x in held], pa.binary()), piece.column(2)],
-                names=["doc_id", "quality", "content", "metadata"],
-            )
+            held = pa.array([x.tobytes() for x in _text_view(data, offsets).astype(np.float32)], pa.binary())
+            kept = piece.select([c for c in piece.schema.names if c != "text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, held], names=[*kept.schema.names, "content"])
+
+
+def _views(rows: pa.Table) -> list[np.ndarray]:
+    content = [np.frombuffer(x.as_py(), np.float32) for x in rows.column("content")]
+    return [np.stack(content), _metadata_view(rows.column("metadata").combine_chunks())]
+
+
+def _margins(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, data, offsets in words.pieces(batch):
+                views = [_text_view(data, offsets), _metadata_view(piece.column(2))]
+                margins = [pa.array(model.value.margin(i, v).astype(np.float64)) for i, v in enumerate(views)]
+                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), *margins], names=["doc_id", "row", "m0", "m1"])
+
+    return run
+
+
+def pass_on(model: CoTrained, texts: DataFrame, labelled: DataFrame) -> None:
+    """One round: each view labels the texts it is surest of for the other.
+
+    ``texts`` has ``doc_id, row, metadata, text``, where ``row`` names a row;
+    those with an id in ``labelled`` are left out, as are those passed on before.
+    """
+    spark = texts.sparkSession
+    margins = texts.mapInArrow(_margins(spark.sparkContext.broadcast(model)), "doc_id long, row long, m0 double, m1 double")
+    free = materialize(margins.join(labelled, "doc_id", "left_anti").select("row", "m0", "m1").distinct(), "margins")
+    picks = []
+    for view in (0, 1):
+        used = spark.createDataFrame([(r,) for r in sorted(model.passed[view])], "row long")
+        left = free.join(F.broadcast(used), "row", "left_anti")
+        n_good = round(PASSED * model.good)
+        for label, n, sure in ((1, n_good, F.desc(f"m{view}")), (0, PASSED - n_good, F.asc(f"m{view}"))):
+            own = left.where(f"m{view} > 0" if label else f"m{view} <= 0").withColumn("quality", F.lit(label))
+            picks.append(first_rows(own.withColumn("to", F.lit(1 - view)), ["quality"], [sure, F.asc("row")], n))
+    chosen = picks[0].union(picks[1]).union(picks[2]).union(picks[3]).select("row", "to", "quality")
+    # at most PASSED rows for each view
+    rows = texts.drop("doc_id").join(F.broadcast(chosen), "row").dropDuplicates(["row", "to"])
+    found = rows.select("row", "to", "quality", "metadata", "text").mapInArrow(
+        _sampled, "row long, to int, quality int, metadata array<double>, content binary"
+    ).toArrow().sort_by([("row", "ascending"), ("to", "ascending")])
+    if not found.num_rows:
+        return
+    views, to = _views(found), found.column("to").to_numpy()
+    y, row = found.column("quality").to_numpy().astype(int), found.column("row").to_numpy()
+    for view in (0, 1):
+        at = to == view
+        if at.any():
+            model.learn(view, views[view][at], y[at])
+            model.passed[1 - view] |= set(row[at].tolist())
+    model.fit()
 
 
 def _scored(model):
@@ -118,6 +167,7 @@ def _scored(model):
     return run
 
 
+@carries_columns("text", "source", "lang")
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a document is good.
 
@@ -129,20 +179,18 @@ def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) ->
     ship_package(spark)
     names = [c for c in ("source", "lang") if c in docs.columns]
     texts = learn_from.select("doc_id", "text", *names)
-    kind = F.when(F.col("quality").isin(0, 1), F.col("quality").cast("int")).otherwise(-1)
-    kinds = texts.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id", "left")
-    kinds = kinds.select("doc_id", kind.alias("quality"))
-    labelled = labelled_sample(texts, kinds.where("quality >= 0"), "quality", PER_LABEL)
-    others = labelled_sample(texts, kinds.where("quality < 0"), "quality", UNLABELLED)
-    sample = labelled.unionByName(others)
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    sample = labelled_sample(texts, known.join(texts.select("doc_id"), "doc_id", "left_semi"), "quality", PER_LABEL)
     held = sample.select("doc_id", "quality", metadata(sample).alias("metadata"), "text").mapInArrow(
-        _sampled, "doc_id long, quality int, content binary, metadata array<double>"
-    ).toArrow().sort_by([("doc_id", "ascending"), ("content", "ascending")]).combine_chunks()
+        _sampled, "doc_id long, quality int, metadata array<double>, content binary"
+    ).toArrow().sort_by([("doc_id", "ascending"), ("content", "ascending")])
     y = held.column("quality").to_numpy().astype(int)
     model = None
-    if len(set(y[y >= 0].tolist())) == 2:
-        content = np.stack([np.frombuffer(x.as_py(), np.float32) for x in held.column("content")])
-        model = CoTrained([content, _metadata_view(held.column("metadata").combine_chunks())], y)
+    if len(set(y.tolist())) == 2:
+        model = CoTrained(_views(held), y)
+        rows = texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), metadata(texts).alias("metadata"), "text")
+        for _ in range(ROUNDS):
+            pass_on(model, rows, known.select("doc_id"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.withColumn("view_metadata", metadata(docs)).mapInArrow(
         _scored(spark.sparkContext.broadcast(model)), f"{kept}, quality_score double"

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealstar.llm.rows import ROW_HASH, same_row, with_row_hash
+from dealstar.llm.rows import ROW_HASH, carries_columns, same_row, with_row_hash
 from dealstar.sources.staging import materialize
 
 #: Words that a repeated run must hold to be deleted.
@@ -92,6 +92,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
+@carries_columns("doc_id", "text")
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the repeated runs cut from ``text`` and their lines counted in
     ``removed_lines``. ``docs`` needs ``doc_id`` and ``text``."""

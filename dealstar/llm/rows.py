@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +21,24 @@ def same_row(left: str, right: str) -> Column:
     return (F.col(f"{left}.{ROW_HASH}") == F.col(f"{right}.{ROW_HASH}")) & F.col(f"{left}.doc_id").eqNullSafe(
         F.col(f"{right}.doc_id")
     )
+
+
+def carries_columns(*read: str):
+    """Let an operator on documents see only the columns that it reads.
+
+    All others pass through under names of their own, so they can't clash with
+    the operator's. A result takes the place of an input column with its name.
+    """
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            inside = {c: c if c in read else f"carried_{i}" for i, c in enumerate(docs.columns)}
+            found = operator(docs.toDF(*inside.values()), *args, **options)
+            added = [c for c in found.columns if c not in inside.values()]
+            kept = [F.col(name).alias(c) for c, name in inside.items() if c not in added]
+            return found.select(*kept, *added)
+
+        return run
+
+    return wrap

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dealstar.llm import words
 from dealstar.llm.learning import best_threshold, every_nth, fit_logistic, labelled_sample, sigmoid
+from dealstar.llm.rows import carries_columns
 from dealstar.session import ship_package
 
 PER_LABEL = 3000
@@ -186,6 +187,7 @@ def _scored(model):
     return run
 
 
+@carries_columns("text", "lang")
 def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``toxicity`` and ``toxic_flag``, the score held against the
     threshold of the row's language.
