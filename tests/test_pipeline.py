@@ -183,11 +183,11 @@ def test_list_leaves_the_tables_of_single_runs(spark, small, sf0001, scratch):
 def test_lists_keep_each_others_workbooks_and_resume(spark, small, sf0001, scratch):
     """Two lists that name different workbooks of one date, the second stopped midway."""
     rows, books = small
-    day = books[0][-15:-5]
+    day = books[2][-15:-5]
     other = rows.where(F.col("source_file") == books[1]).withColumn("source_file", F.lit(f"drop/other/deals_{day}.xlsx"))
-    rows = rows.where(F.col("source_file") == books[0]).unionByName(other)
+    rows = rows.where(F.col("source_file") == books[2]).unionByName(other)
     files = rows.select("source_file").distinct()
-    requests = requests_for(spark, [books[0], f"drop/other/deals_{day}.xlsx"])
+    requests = requests_for(spark, [books[2], f"drop/other/deals_{day}.xlsx"])
     one, apart = (pipeline.WarehousePaths(os.path.join(scratch, d)) for d in ("together", "apart"))
     pipeline.run_backlog(spark, requests, files, rows, one.root)
     pipeline.run_backlog(spark, requests.where("request_id = 1"), files, rows, apart.root)
