@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from dealstar.plans.backlog import load_backlog
-from dealstar.sources.workbooks import decode_workbooks, read_workbook_files, serial_to_text
+from dealstar.sources.workbooks import decode_files, decode_workbooks, read_workbook_files, serial_to_text
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -41,10 +43,14 @@ def write_xlsx(path, rows, shared=(), date1904=False, sheet="Sheet1"):
             zf.writestr(name, text)
 
 
-def test_serial_dates_in_both_epochs():
-    assert serial_to_text(45658.5, False) == "2025-01-01 12:00:00"
-    assert serial_to_text(44196.0, True) == "2025-01-01 00:00:00"
-    assert serial_to_text(1.0, False) == "1900-01-01 00:00:00"
+def test_serial_dates_in_both_epochs(spark):
+    days = [(45658.5, False), (44196.0, True), (1.0, False), (61.0, False), (45658.999999, False), (0.25, True),
+            (2958465.0, False), (2958466.0, False), (-1.0, False), (None, False)]
+    rows = spark.createDataFrame(days, "days double, date1904 boolean").coalesce(1)
+    assert [r[0] for r in rows.select(serial_to_text(F.col("days"), F.col("date1904"))).collect()] == [
+        "2025-01-01 12:00:00", "2025-01-01 00:00:00", "1900-01-01 00:00:00", "1900-03-01 00:00:00",
+        "2025-01-02 00:00:00", "1904-01-01 06:00:00", "9999-12-31 00:00:00", None, None, None,
+    ]
 
 
 def test_decode_workbooks(spark, scratch):
@@ -84,6 +90,52 @@ def test_decode_workbooks(spark, scratch):
     assert third.Won_Time is None and third.source_file.endswith("deals_2025-01-02.xlsx")
 
 
+def _rewrite(source, target, **parts):
+    """A copy of a workbook with some parts replaced; None leaves a part out."""
+    with zipfile.ZipFile(source) as old, zipfile.ZipFile(target, "w") as new:
+        for name in old.namelist():
+            text = parts.get(os.path.basename(name).split(".")[0], old.read(name))
+            if text is not None:
+                new.writestr(name, text)
+
+
+def test_damaged_parts_stop_only_their_own_file(spark, scratch):
+    """Made-up files, deliberately damaged inside an intact zip."""
+    good = os.path.join(scratch, "good.xlsx")
+    head = [("A1", " DEAL_ID\u00a0", "inlineStr"), ("B1", 0, "s"), ("C1", "Deal_Value", "inlineStr")]
+    write_xlsx(good, [head, [("A2", "1"), ("B2", 1, "s"), ("C2", "2.5")]], shared=["Owner", "Ann"])
+    _rewrite(good, os.path.join(scratch, "no_sheets.xlsx"), workbook=f'<workbook xmlns="{_MAIN}"><sheets/></workbook>')
+    _rewrite(good, os.path.join(scratch, "cut_sheet.xlsx"), sheet1="<worksheet><sheetData><row r='1'><c")
+    _rewrite(good, os.path.join(scratch, "cut_strings.xlsx"), sharedStrings="<sst><si>")
+    _rewrite(good, os.path.join(scratch, "lost_sheet.xlsx"), sheet1=None)
+    _rewrite(good, os.path.join(scratch, "no_rows.xlsx"), sheet1="<worksheet><sheetData/></worksheet>")
+    _rewrite(good, os.path.join(scratch, "few_strings.xlsx"), sharedStrings="<sst><si><t>Owner</t></si></sst>")
+    rows = decode_files(read_workbook_files(spark, scratch)).collect()
+    assert sorted((os.path.basename(r.source_file), r.file_row, r.Deal_ID, r.Owner, r.Deal_Value) for r in rows
+                  if r.file_row) == [("few_strings.xlsx", 1, 1, None, 2.5), ("good.xlsx", 1, 1, "Ann", 2.5)]
+    readable = {os.path.basename(r.source_file) for r in rows if r.file_row == 0}
+    assert readable == {"good.xlsx", "no_rows.xlsx", "few_strings.xlsx"}
+
+
+def test_texts_in_runs_and_cells_without_references(spark, scratch):
+    source, target = os.path.join(scratch, "plain.xls"), os.path.join(scratch, "runs.xlsx")
+    write_xlsx(source, [[]], shared=["-"])
+    strings = ("<sst><si><t>Lost_Reason</t></si><si/><si><r><t xml:space='preserve'>too </t></r>"
+               "<r><rPr><b/></rPr><t>dear &amp; late</t></r><rPh><t>sound</t></rPh></si>"
+               "<si><t xml:space='preserve'> </t></si></sst>")
+
+    def row(n, *cells):
+        return f"<row r='{n}'>" + "".join(f"<c t='{kind}'><v>{value}</v></c>" for kind, value in cells) + "</row>"
+
+    sheet = "<worksheet><sheetData>" + row(1, ("str", "Deal_ID"), ("s", 0), ("str", "Region")) + row(
+        2, ("n", 7), ("s", 2), ("b", 1)) + row(4, ("n", "8.0"), ("s", 3), ("e", "#VALUE!")) + row(
+        5, ("str", ""), ("s", 1)) + row(6, ("n", 9), ("s", 1)) + "</sheetData></worksheet>"
+    _rewrite(source, target, sheet1=sheet, sharedStrings=strings)
+    rows = decode_workbooks(read_workbook_files(spark, scratch)).orderBy("file_row").collect()
+    assert [(r.file_row, r.Deal_ID, r.Lost_Reason, r.Region) for r in rows] == [
+        (1, 7, "too dear & late", "TRUE"), (3, 8, " ", "#VALUE!"), (5, 9, "", None)]
+
+
 def test_backlog_load_accounts_for_every_file(spark, scratch):
     """Made-up files: two good ones that share a deal, one empty, one badly named, one damaged."""
     folder = os.path.join(scratch, "drop")
