@@ -7,8 +7,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealstar import schemas
-from dealstar.session import table_exists
 from dealstar.sources.staging import work_folder
 from dealstar.streaming import ingest, loads
 
@@ -43,11 +41,9 @@ def stream_daily_won_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_load_fact_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal facts maintained by the streaming load, each deal from its first-arriving workbook."""
     root = work_folder(spark, "stream-facts")
-    loads.start_batch_stream(
-        _landing(spark, tables_dir), loads.fact_batch(os.path.join(root, "tables")),
-        os.path.join(root, "checkpoint"), available_now=True,
-    ).awaitTermination()
-    facts = os.path.join(root, "tables", "facts")
-    if not table_exists(spark, facts):
-        return spark.createDataFrame([], schemas.FACT_DDL)
-    return spark.read.parquet(facts).select(*schemas.FACT_COLUMNS)
+    tables = os.path.join(root, "tables")
+    for q in loads.start_fact_stream(
+        _landing(spark, tables_dir), tables, os.path.join(root, "checkpoints"), available_now=True
+    ):
+        q.awaitTermination()
+    return loads.deal_facts(spark, tables)

@@ -3,20 +3,21 @@
 Outputs go through ``foreachBatch`` into a ``batch_id=N`` partition with
 dynamic overwrite, so a batch replayed after a failure rewrites the same
 partition instead of adding to it; the streaming checkpoint records which
-batches are done. The win reports use Spark's streaming aggregation state;
-the fact load reads the tables written by earlier batches.
+batches are done. Win reports and facts use Spark's streaming aggregation state;
+only the dimension loads read what earlier batches wrote.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from dealstar import schemas
 from dealstar.functions import resolve_id
 from dealstar.operators import warehouse as W
-from dealstar.operators.keys import dense_keys, max_key
 from dealstar.session import table_exists
 from dealstar.sources.extracts import stage_rows
 
@@ -99,87 +100,98 @@ def daily_won_revenue(spark: SparkSession, state_path: str) -> DataFrame:
 # --- deal facts as workbooks arrive ----------------------------------------------
 
 
-def _first_arrival(staged: DataFrame) -> DataFrame:
-    """Per deal: the first-arriving workbook's row with the highest position."""
-    payload = ["Product_Amount", "Product_Quantity", "Deal_Value", "Won_Time",
-               "Deal_Created_Date", "Lost_Reason", "Owner_Id", "Status_Id", "Organization_ID"]
-    per_book = staged.where(F.col("Deal_ID").isNotNull()).groupBy("Deal_ID", "source_file").agg(
-        F.max(F.struct("staging_raw_id", *payload)).alias("row"),
-        F.min("landed_at").alias("landed_at"),
-        F.min("ingestion_date").alias("ingestion_date"),
-    )
-    first = F.min(F.struct("landed_at", "ingestion_date", "source_file", "row"))
-    per_deal = per_book.groupBy("Deal_ID").agg(first.alias("f"))
-    return per_deal.select(
-        F.col("Deal_ID").alias("Deal_ID_NK"),
-        F.col("f.landed_at").alias("landed_at"),
-        F.col("f.ingestion_date").alias("batch_date"),
-        *[F.col(f"f.row.{c}").alias(c) for c in payload],
-    )
+DEAL_FIELDS = ["Product_Amount", "Product_Quantity", "Deal_Value", "Won_Time", "Deal_Created_Date", "Lost_Reason",
+               "Owner_Id", "Status_Id", "Organization_ID"]
 
 
-def fact_batch(root: str):
-    """``foreachBatch`` function maintaining dimensions and facts under ``root``.
+def first_deal_rows(rows: DataFrame) -> DataFrame:
+    """Streaming per-deal aggregate: the row that makes each deal's fact.
 
-    Dimensions load first with the usual insert-only rules; each unseen deal
-    then gets a new key above the highest key in use, from its first-arriving
-    workbook. Facts written by earlier batches never change.
+    That is the last row about the deal in the first workbook to arrive with it.
+    Spark keeps it in its state store. A deal comes out when it is first seen,
+    and again only if the rows that decide its fact arrive in a later
+    micro-batch, as when a large workbook is read in pieces. So no batch reads
+    earlier facts, and the facts don't depend on how arrivals are grouped.
     """
-    paths = {n: os.path.join(root, n) for n in ["owners", "statuses", "organizations", "facts"]}
+    # Spark gives all of a micro-batch one current time, also when it is repeated
+    now = F.current_timestamp()
+    staged = stage_rows(rows, keep=("landed_at",)).where(F.col("Deal_ID").isNotNull()).withColumn("seen", now)
+    order = ["landed_at", "ingestion_date", "source_file", (-F.col("staging_raw_id")).alias("from_end")]
+    first = F.min(F.struct(*order, *DEAL_FIELDS, "seen"))
+    return staged.groupBy("Deal_ID").agg(first.alias("f")).where(F.col("f.seen") == now)
+
+
+def dimension_batch(root: str):
+    """``foreachBatch`` function maintaining the dimensions under ``root`` by the
+    usual insert-only rules."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         staged = stage_rows(batch, keep=("landed_at",)).checkpoint(eager=True)
-        dims = {}
         for name, load in [
             ("owners", W.new_owner_rows),
             ("statuses", W.new_status_rows),
             ("organizations", W.new_organization_rows),
         ]:
-            prior = _prior(spark, paths[name], batch_id)
-            new = load(staged, prior.drop("batch_id") if prior is not None else None)
-            _write_batch(new, paths[name], batch_id)
-            dims[name] = spark.read.parquet(paths[name]).drop("batch_id")
-        prior_facts = _prior(spark, paths["facts"], batch_id)
-        deals = _first_arrival(staged)
-        if prior_facts is not None:
-            deals = deals.join(prior_facts.select("Deal_ID_NK"), "Deal_ID_NK", "left_anti")
-
-        def key(dim: DataFrame, nk: str, sk: str, col: str) -> DataFrame:
-            return dim.select(F.col(nk).alias(col), F.col(sk).alias(f"{col}_sk"))
-
-        facts = (
-            deals.withColumn("_org", resolve_id("Organization_ID"))
-            .withColumn("_own", resolve_id("Owner_Id"))
-            .withColumn("_sta", resolve_id("Status_Id"))
-            .join(key(dims["organizations"], "Organization_ID_NK", "Organization_ID_SK_PK", "_org"), "_org", "left")
-            .join(key(dims["owners"], "Owner_ID_NK", "Owner_ID_SK_PK", "_own"), "_own", "left")
-            .join(key(dims["statuses"], "Status_ID_NK", "Status_ID_SK_PK", "_sta"), "_sta", "left")
-        )
-        start = max_key(prior_facts, "Deal_ID_SK_PK")
-        keyed = dense_keys(facts, ["landed_at", "batch_date", "Deal_ID_NK"], "Deal_ID_SK_PK", start=start)
-        out = keyed.select(
-            "Deal_ID_SK_PK",
-            "Deal_ID_NK",
-            "Product_Amount",
-            "Product_Quantity",
-            "Deal_Value",
-            F.to_date("Won_Time").alias("Won_Time"),
-            F.to_date("Deal_Created_Date").alias("Deal_Created_Date"),
-            "Lost_Reason",
-            F.coalesce("_org_sk", F.lit(-1).cast("long")).alias("Organization_SK"),
-            F.coalesce("_own_sk", F.lit(-1).cast("long")).alias("Owner_ID_FK"),
-            F.coalesce("_sta_sk", F.lit(-1).cast("long")).alias("Status_ID_FK"),
-            W.created_date_key(F.to_date("Deal_Created_Date"), F.col("batch_date")).alias("Date_FK"),
-        )
-        _write_batch(out, paths["facts"], batch_id)
+            path = os.path.join(root, name)
+            prior = _prior(batch.sparkSession, path, batch_id)
+            _write_batch(load(staged, prior.drop("batch_id") if prior is not None else None), path, batch_id)
 
     return apply
 
 
-def start_batch_stream(rows: DataFrame, apply, checkpoint: str, available_now: bool = False):
-    """Run a ``foreachBatch`` function over a stream of decoded workbook rows."""
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def start_fact_stream(rows: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Maintain dimensions and deal facts under ``root`` from a stream of workbook rows."""
+    writers = [
+        rows.writeStream.foreachBatch(dimension_batch(root))
+        .option("checkpointLocation", os.path.join(checkpoint, "dimensions")),
+        first_deal_rows(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(record_batch(os.path.join(root, "deals")))
+        .option("checkpointLocation", os.path.join(checkpoint, "deals")),
+    ]
+    return [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
+
+
+def deal_key(deal: Column) -> Column:
+    """Positive key of a deal, different for each deal number within 62 bits.
+
+    It follows from the number alone: no lookup, and the same after any restart.
+    """
+    return F.when(deal >= 0, F.shiftleft(deal, 1) + 1).otherwise(F.shiftleft(-deal, 1))
+
+
+def deal_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table that the stream has built so far, one row per deal.
+
+    An id that isn't in its dimension, or not yet, gives key -1.
+    """
+    path = os.path.join(root, "deals")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schemas.FACT_DDL)
+    facts = spark.read.parquet(path).groupBy("Deal_ID").agg(F.min("f").alias("f")).select("Deal_ID", "f.*")
+    for table, id_col, nk, sk, out in [
+        ("organizations", "Organization_ID", "Organization_ID_NK", "Organization_ID_SK_PK", "Organization_SK"),
+        ("owners", "Owner_Id", "Owner_ID_NK", "Owner_ID_SK_PK", "Owner_ID_FK"),
+        ("statuses", "Status_Id", "Status_ID_NK", "Status_ID_SK_PK", "Status_ID_FK"),
+    ]:
+        unknown = F.lit(-1).cast("long")
+        if table_exists(spark, os.path.join(root, table)):
+            dim = spark.read.parquet(os.path.join(root, table)).select(nk, sk)
+            facts = facts.join(dim, resolve_id(id_col) == F.col(nk), "left").withColumn(out, F.coalesce(sk, unknown))
+        else:
+            facts = facts.withColumn(out, unknown)
+    created = F.to_date("Deal_Created_Date")
+    return facts.select(
+        deal_key(F.col("Deal_ID")).alias("Deal_ID_SK_PK"),
+        F.col("Deal_ID").alias("Deal_ID_NK"),
+        "Product_Amount",
+        "Product_Quantity",
+        "Deal_Value",
+        F.to_date("Won_Time").alias("Won_Time"),
+        created.alias("Deal_Created_Date"),
+        "Lost_Reason",
+        "Organization_SK",
+        "Owner_ID_FK",
+        "Status_ID_FK",
+        W.created_date_key(created, F.col("ingestion_date")).alias("Date_FK"),
+    )

@@ -55,9 +55,9 @@ def test_micro_batches_and_restart_change_nothing(spark, sf0001, landing, tmp_pa
 def test_stream_facts(spark, sf0001, landing, tmp_path):
     rows = ingest.read_landing(spark, os.path.join(landing, "arrival_*.parquet"), files_per_trigger=2)
     root = str(tmp_path)
-    loads.start_batch_stream(rows, loads.fact_batch(os.path.join(root, "t")), os.path.join(root, "c"),
-                             available_now=True).awaitTermination()
-    facts = spark.read.parquet(os.path.join(root, "t", "facts"))
+    for q in loads.start_fact_stream(rows, os.path.join(root, "t"), os.path.join(root, "c"), available_now=True):
+        q.awaitTermination()
+    facts = loads.deal_facts(spark, os.path.join(root, "t"))
     keys = [r.Deal_ID_SK_PK for r in facts.select("Deal_ID_SK_PK").collect()]
     assert len(keys) == len(set(keys)) and min(keys) >= 1
     batch_facts = warehouse.load_fact_deals(spark, sf0001)
@@ -74,6 +74,34 @@ def test_stream_facts(spark, sf0001, landing, tmp_path):
     assert_same(whole.select(*content), sf0001, reference_sql.STREAM_FACT_CONTENT)
 
 
+def test_workbooks_read_in_pieces_give_the_same_facts(spark, sf0001, scratch):
+    """Rows of one workbook spread over micro-batches, later workbooks first, with a restart between."""
+    rows = common.deal_rows(spark, sf0001)
+    landing, root, ckpt = (os.path.join(scratch, d) for d in ("landing", "tables", "checkpoints"))
+    keys = {}
+    for part in range(3):
+        piece = rows.where(F.pmod(F.xxhash64("source_file", "file_row"), F.lit(3)) == part)
+        piece.coalesce(1).write.mode("append").parquet(landing)
+        stream = ingest.read_landing(spark, os.path.join(landing, "*.parquet"), files_per_trigger=1)
+        for q in loads.start_fact_stream(stream, root, ckpt, available_now=True):
+            q.awaitTermination()
+        now = {r[0]: r[1] for r in loads.deal_facts(spark, root).select("Deal_ID_NK", "Deal_ID_SK_PK").collect()}
+        assert keys.items() <= now.items() and len(set(now.values())) == len(now)  # keys once given stay
+        keys = now
+    facts = loads.deal_facts(spark, root)
+    content = [c for c in schemas.FACT_COLUMNS if c not in ("Deal_ID_SK_PK", "Organization_SK", "Owner_ID_FK", "Status_ID_FK")]
+    assert_same(facts.select(*content), sf0001, reference_sql.STREAM_FACT_CONTENT)
+    # a deal is written again only when the row that decides its fact came later
+    written = spark.read.parquet(os.path.join(root, "deals"))
+    assert written.count() == written.select("Deal_ID", "f.source_file", "f.from_end").distinct().count()
+
+
+def test_deal_keys_are_positive_and_distinct(spark):
+    deals = [0, 1, -1, 2, -2, 2**61, -(2**61)]
+    keys = [r[0] for r in spark.createDataFrame([(d,) for d in deals], "d long").select(loads.deal_key(F.col("d"))).collect()]
+    assert min(keys) > 0 and len(set(keys)) == len(deals)
+
+
 def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, scratch):
     """Large tables are folders; the jobs must not skip their part files."""
     source = spark.read.parquet(os.path.join(sf0001, "deal_rows.parquet")).limit(300)
