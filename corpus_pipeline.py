@@ -3,6 +3,12 @@
 Each stage is a function of ``(spark, docs, tables_dir)``. Its result is written
 as Parquet and read back as the documents of the next stage, so a lost executor
 or a failed stage repeats no finished work.
+
+Null, empty and letterless texts have no language and go first. Rows without a
+``doc_id`` are documents like others. Of several copies the one with the least id
+stays; rows that repeat both id and text count as one document and stay or go
+together. Null sources form a source of their own in the mix. An empty table
+gives an empty mix.
 """
 
 from __future__ import annotations
