@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealstar.jobs import common, reports, warehouse
 from dealstar.plans.audits import batch_load_summary
 from dealstar.plans.current_state import current_deal_state, merge_into
+from dealstar.sources.staging import read_staging, write_staging
 
 
 def rows(df):
@@ -47,3 +48,19 @@ def test_quarantine_lies_beside_staging(spark, sf0001):
     listed = reports.extract_row_quarantine(spark, sf0001)
     stored = spark.read.parquet(os.path.join(common.staged_tables(spark, sf0001).root, "quarantine"))
     assert listed.count() == stored.count() > 0
+
+
+def test_staging_folders_follow_days_not_workbooks(spark, sf0001, scratch):
+    path = os.path.join(scratch, "staging")
+    staged = common.staging(spark, sf0001)
+    days = sorted(r[0] for r in staged.select("ingestion_date").distinct().collect())[:2]
+    staged = staged.where(F.col("ingestion_date").isin(days))
+    teams = [staged.withColumn("source_file", F.concat(F.lit(f"team{k}/"), "source_file")) for k in range(3)]
+    write_staging(teams[0].union(teams[1]).union(teams[2]), path)
+    assert len([name for name in os.listdir(path) if name.startswith("ingestion_date=")]) == len(days)
+    assert not [name for day in days for name in os.listdir(f"{path}/ingestion_date={day}") if "=" in name]
+
+    shorter = teams[1].where((F.col("ingestion_date") == days[0]) & (F.col("staging_raw_id") == 1))
+    write_staging(shorter, path)
+    rest = teams[1].where(F.col("ingestion_date") == days[1])
+    assert rows(read_staging(spark, path)) == rows(teams[0].union(teams[2]).union(rest).union(shorter))
