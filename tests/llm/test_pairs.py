@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 
 from dealstar.llm import near_documents, near_vectors, repeated_bytes
+from dealstar.session import ensure_checkpoint_dir
 
 
 def components(ids, linked):
@@ -79,6 +81,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_near_vectors_move_little_and_chunks_lose_no_link(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(3000, 64))
+    points[1500:] = points[:1500] + rng.normal(0, 0.3, (1500, 64))
+    rows = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<float>, label int")
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    size = lambda: sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+    before = size()
+    want = sorted(map(tuple, near_vectors.near_vectors(rows).collect()))
+    assert size() - before < 4 * points.size * 4
+    assert sum(r[1] for r in want) > 1000
+    monkeypatch.setattr(near_vectors, "CHUNK_ROWS", 700)
+    assert sorted(map(tuple, near_vectors.near_vectors(rows).collect())) == want
+
+
 def test_repeated_bytes_match_every_window(spark, monkeypatch):
     monkeypatch.setattr(repeated_bytes, "SHARD_STRETCHES", 2)
     rng = random.Random(9)
