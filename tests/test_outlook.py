@@ -14,6 +14,7 @@ from dealstar.functions import resolve_id
 from dealstar.functions.text import product_tokens
 from dealstar.jobs import common, reports, warehouse
 from dealstar.plans.pipeline import WarehousePaths
+from dealstar.plans.recommendations import product_recommendations
 from dealstar.sources.staging import read_staging
 
 DAY = dt.timedelta(days=1)
@@ -109,6 +110,15 @@ def test_product_recommendations(spark, odd, staged):
         assert got[key][0] == product or any(want.get((key[0], k), ("", 0))[1] == pytest.approx(score, abs=2e-9) for k in (key[1] - 1, key[1] + 1))
 
 
+def test_scores_are_summed_where_the_purchases_lie(spark):
+    """Made-up clients that bought three of four products."""
+    sold = [("1", str(i), ", ".join(p for k, p in enumerate("abcd") if k != i % 4)) for i in range(20_000)]
+    got = product_recommendations(spark.createDataFrame(sold, "Status_Id string, Organization_ID string, Product_Name string"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {(r.Organization_ID_NK % 4, r["rank"], r["product"]) for r in got.collect()} == {(k, 1, p) for k, p in enumerate("abcd")}
+
+
 def test_misnamed_workbooks(spark, sf0001):
     books = defaultdict(Counter)
     for r in common.deal_rows(spark, sf0001).collect():
