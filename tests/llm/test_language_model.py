@@ -42,6 +42,20 @@ def test_counts_of_odd_texts(spark, monkeypatch, table):
     assert lm.score_texts(docs.limit(0), part).count() == 0
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    learned, average = [], lm._averaged
+
+    def noted(batches):
+        for batch in average(batches):
+            learned.append(batch.column(0)[0].as_py())
+            yield batch
+
+    monkeypatch.setattr(lm, "_averaged", noted)
+    docs = spark.createDataFrame([(f"word{i} " * (i % 7),) for i in range(200)], "text string")
+    tokens = lm.score_texts(docs, docs).first().train_tokens
+    assert sum(learned) == tokens
+
+
 def test_words_in_turn_are_learned():
     """Made-up text in which each word decides the next."""
     seen = np.zeros(lm.CLASSES * lm.CLASS_SIZE)
