@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealstar.llm import contamination, mixing, quality
+from dealstar.llm import contamination, mixing, quality, toxicity
 from dealstar.llm.learning import first_rows
 
 
@@ -53,3 +53,15 @@ def test_short_items_are_found_but_remove_nothing(spark):
     got = sorted((r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in contamination.contaminated(docs, items).collect())
     assert got == [(1, 7, 1, 2, 1.0), (1, 10, 0, 1, 1.0)]
     assert contamination.remove_contaminated(docs, items).count() == 3
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up texts; 'vile' stands only in those toxic ones that come last by a hash of their id."""
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id"), "id").collect()]
+    plain = "the quick brown fox jumps over many other words".split()
+    texts = [(i, " ".join([*plain[k % 9 :], "rotten" if k < 3000 else "vile", *plain[: k % 9]]), 1) for k, i in enumerate(ids)]
+    texts += [(i, " ".join(plain[i % 9 :] + plain[: i % 9]), 0) for i in range(4000, 5500)]
+    learned = spark.createDataFrame(texts, "doc_id long, text string, toxic int").withColumn("lang", F.lit("en"))
+    docs = spark.createDataFrame([(1, "many vile words"), (2, "many rotten words"), (3, "many other words")], "doc_id long, text string")
+    got = {r.doc_id: r.toxicity >= toxicity.THRESHOLD for r in toxicity.score_toxicity(docs, learned, learned).collect()}
+    assert got == {1: True, 2: True, 3: False}
