@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dealstar import schemas
 from dealstar.jobs import common, reports, warehouse
 from dealstar.plans.audits import batch_load_summary
 from dealstar.plans.current_state import current_deal_state, merge_into
@@ -64,3 +65,20 @@ def test_staging_folders_follow_days_not_workbooks(spark, sf0001, scratch):
     write_staging(shorter, path)
     rest = teams[1].where(F.col("ingestion_date") == days[1])
     assert rows(read_staging(spark, path)) == rows(teams[0].union(teams[2]).union(rest).union(shorter))
+
+
+def test_staging_reads_its_rows_once(spark, tmp_path):
+    """Made-up rows of two dates, counted as they are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40).selectExpr("date_add(date'2024-01-01', cast(id % 2 as int)) ingestion_date", "id staging_raw_id", "'a' source_file")
+    rows = rows.mapInArrow(count, rows.schema)
+    rows = rows.select([F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGING])
+    write_staging(rows, str(tmp_path / "staging"))
+    assert read_staging(spark, str(tmp_path / "staging")).count() == 40
+    assert seen.value == 40
