@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from dealstar.operators.forecast import numeric
 from dealstar.operators.forecast.holt_winters import MIN_DAYS
-from dealstar.operators.forecast.models import first_success_forecast, forecast_all, spread
-from dealstar.operators.series import series_positions
+from dealstar.operators.forecast.models import first_success_forecast, forecast_all
+from dealstar.operators.series import series_positions, spread
 from dealstar.session import ship_package
 
 

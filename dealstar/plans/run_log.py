@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar.operators.forecast.models import first_success_forecast
-from dealstar.operators.series import daily_series, won_history
+from dealstar.operators.series import daily_series, spread, won_history
 from dealstar.sources.staging import materialize
 
 
@@ -34,7 +34,7 @@ def run_series(runs: DataFrame, facts: DataFrame, again: DataFrame | None = None
     ).where(f"until >= {first} and run <= {last}")
     since = F.greatest("run", F.lit(first))
     until = F.least("until", F.lit(last))
-    won = totals.select("Won_Time", "Deal_Value", F.explode(F.sequence(since, until)).alias("run"))
+    won = spread(totals, ["Won_Time", "run"]).select("Won_Time", "Deal_Value", F.explode(F.sequence(since, until)).alias("run"))
     won = won.join(runs, "run", "left_semi")
     if again is not None:
         rows = again.select("source_file", F.to_date("Won_Time").alias("Won_Time"), "Deal_Value")

@@ -13,6 +13,7 @@ from dealstar.operators.forecast.backtest import first_success_regret
 from dealstar.operators.forecast.holt_winters import holt_winters_backtest, holt_winters_fixed
 from dealstar.operators.forecast.models import first_success, forecast_all, holt_winters_fitted
 from dealstar.operators.forecast.trend_weekday import trend_weekday
+from dealstar.operators.series import daily_series
 
 START = dt.date(2024, 1, 1)
 
@@ -250,3 +251,9 @@ def test_first_success_regret_counts_each_series_alone(spark):
     assert eu[f"mae_{eu.best_model}"] == best and eu.excess == eu.mae_trend_seasonal - best
     alone = rows[None]
     assert (alone.origins, alone.first_model, alone.best_model, alone.excess) == (0, "boosted_trees", None, None)
+
+
+def test_many_short_spans_are_laid_out_by_many_tasks(spark):
+    sums = spark.range(9).selectExpr("id k", "date'2024-01-01' Won_Time", "1 Deal_Value")
+    plan = daily_series(sums, keys=["k"])._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
