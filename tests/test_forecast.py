@@ -257,3 +257,11 @@ def test_many_short_spans_are_laid_out_by_many_tasks(spark):
     sums = spark.range(9).selectExpr("id k", "date'2024-01-01' Won_Time", "1 Deal_Value")
     plan = daily_series(sums, keys=["k"])._jdf.queryExecution().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_series_of_the_same_days_share_their_trend_terms():
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    numeric.trend_seasonal(days, np.arange(30.0))
+    before = numeric._trend_terms.cache_info().hits
+    numeric.trend_seasonal(days, np.arange(30.0) ** 2)
+    assert numeric._trend_terms.cache_info().hits == before + 1
