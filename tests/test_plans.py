@@ -11,6 +11,7 @@ import pytest
 from dealstar.jobs import common
 from dealstar.operators import warehouse as W
 from dealstar.operators.keys import first_version
+from dealstar.sources import stage_rows
 from dealstar.sources.staging import read_batch, write_staging
 
 
@@ -46,6 +47,11 @@ def test_fact_plan_has_no_single_partition_over_deals(staging):
     assert "partial_max" in p
 
 
+def test_staging_matches_each_cell_once(spark, sf001):
+    p = plan(stage_rows(common.deal_rows(spark, sf001)))
+    assert "regexp_extract" in p and "RLIKE" not in p
+
+
 def test_batch_read_prunes_partitions(spark, staging, scratch):
     path = os.path.join(scratch, "staging")
     write_staging(staging, path)
