@@ -10,7 +10,7 @@ import pytest
 
 from dealstar.jobs import common
 from dealstar.operators import warehouse as W
-from dealstar.operators.keys import first_version
+from dealstar.operators.keys import dense_keys, first_version
 from dealstar.sources import stage_rows
 from dealstar.sources.staging import read_batch, write_staging
 
@@ -52,6 +52,15 @@ def test_staging_matches_each_cell_once(spark, sf001):
     assert "regexp_extract" in p and "RLIKE" not in p
 
 
+def test_facts_are_computed_before_they_are_numbered(spark, sf001, staging, monkeypatch):
+    wh = common.warehouse(spark, sf001)
+    numbered = []
+    monkeypatch.setattr(W, "dense_keys", lambda df, *rest, **named: numbered.append(df) or dense_keys(df, *rest, **named))
+    facts = W.new_fact_rows(staging, wh.owners, wh.statuses, wh.organizations)
+    assert "Aggregate" not in plan(numbered[0])
+    assert facts.count() == wh.facts.count()
+
+
 def test_batch_read_prunes_partitions(spark, staging, scratch):
     path = os.path.join(scratch, "staging")
     write_staging(staging, path)
