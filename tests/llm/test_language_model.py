@@ -6,9 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dealstar.llm import language_model as lm
+from dealstar.llm import words
 
 SCHEMA = "doc_id long, text string, score string, word int, row_no int, kept string, `a b` int"
 
@@ -86,3 +89,15 @@ def test_gradient_matches_small_changes():
         moved[i, j] += 1e-5
         change = (network.chances(h, wanted) - network.chances(moved, wanted)).sum() * math.log(10) / 1e-5
         assert back[i, j] == pytest.approx(change, abs=1e-3)
+
+
+def test_words_that_share_a_place_are_told_apart(monkeypatch):
+    monkeypatch.setattr(lm, "SLOTS", 4)
+    table = pd.DataFrame({"word": [f"w{i}" for i in range(50)], "c": range(50, 0, -1)})
+    endings = table.assign(ending=[ord(w[-1]) % lm.ENDINGS for w in table["word"]])
+    endings = endings.groupby("ending")["c"].agg(c="sum", kinds="size").reset_index()
+    vocabulary = lm.Vocabulary(table, endings, 1)
+    data, offsets = words.byte_rows(pa.array([*table["word"], "unknown"], pa.large_string()))
+    _, rows, _ = vocabulary.find(data, offsets[1:], words.hash_words(data, offsets[:-1], offsets[1:]))
+    assert vocabulary.counts[rows[:-1]].tolist() == table["c"].tolist()
+    assert rows[-1] == -1
