@@ -18,6 +18,7 @@ from dealstar.functions import (
     resolve_id,
 )
 from dealstar.operators.keys import dense_keys, first_version
+from dealstar.operators.warehouse import staged_tokens
 
 
 def one(spark, expr, value, dtype="string"):
@@ -34,6 +35,22 @@ def test_resolve_id(spark):
         assert one(spark, resolve_id, text) == want, text
 
 
+def test_ids_of_unusual_shape(spark):
+    """Numbers that a plain cast takes, or writes otherwise than they were typed."""
+    cases = {
+        "0": 0, "007": 7, "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
+        "+5": None, "-0": None, "1e3": None, "5001.": 5001, "\u30005001\xa0": 5001,
+    }
+    for text, want in cases.items():
+        assert one(spark, resolve_id, text) == want, text
+
+
+def test_listed_names_are_trimmed_of_any_space(spark):
+    rows = [(1, 1, "A b,\u3000Cé\t, ,,\xa0~ "), (2, 1, None)]
+    tokens = staged_tokens(spark.createDataFrame(rows, "Deal_ID long, run long, Product_Name string"), by="run")
+    assert [r.Product for r in tokens.collect()] == ["A b", "Cé", "", "", "~"]
+
+
 def test_parse_extract_time(spark):
     cases = {
         "2024-02-29": dt.datetime(2024, 2, 29),
